@@ -78,12 +78,11 @@ def decode_entities(c: Column) -> Column:
         as_char = F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32")
         return F.coalesce(F.try_element_at(named, m), F.when(valid, as_char), m)
 
-    glued = F.transform(
-        F.sequence(F.lit(0), F.size(found)),
-        lambda i: F.concat(
-            F.coalesce(F.get(pieces, i), F.lit("")),
-            F.coalesce(decode_one(F.get(found, i)), F.lit("")),
-        ),
+    # ``found`` is one shorter than ``pieces``; zip_with pads it with a null.
+    glued = F.zip_with(
+        pieces,
+        F.transform(found, decode_one),
+        lambda piece, decoded: F.concat(piece, F.coalesce(decoded, F.lit(""))),
     )
     return F.when(c.contains("&"), F.array_join(glued, "")).otherwise(c)
 

@@ -44,20 +44,20 @@ _MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
 # ---------------------------------------------------------------- shingles
 
 
-def word_shingles(text: Column, n: int = 3) -> Column:
-    """Distinct 64-bit hashes of the word n-grams of a text (split on single spaces).
+def word_shingles(text: Column) -> Column:
+    """Distinct 64-bit hashes of the word 3-grams of a text (split on single spaces).
 
-    A text with fewer than ``n`` words has no shingles.
+    The 3-grams are built by zipping the word array with itself shifted by one
+    and two, so each array is computed once per row. A text with fewer than
+    three words has no shingles.
     """
     words = F.split(text, " ", -1)
-    count = F.size(words) - F.lit(n - 1)
-    grams = F.transform(
-        F.sequence(F.lit(1), F.greatest(count, F.lit(1))),
-        lambda i: F.xxhash64(F.array_join(F.slice(words, i, n), " ")),
-    )
-    return F.when((text != "") & (F.size(words) >= n), F.array_distinct(grams)).otherwise(
-        F.array().cast("array<bigint>")
-    )
+    n = F.size(words)
+    pairs = F.zip_with(words, F.slice(words, 2, n), lambda a, b: F.concat(a, F.lit(" "), b))
+    triples = F.zip_with(pairs, F.slice(words, 3, n), lambda ab, c: F.concat(ab, F.lit(" "), c))
+    grams = F.filter(triples, lambda g: g.isNotNull())
+    hashed = F.array_distinct(F.transform(grams, lambda g: F.xxhash64(g)))
+    return F.when((text != "") & (n >= 3), hashed).otherwise(F.array().cast("array<bigint>"))
 
 
 # ----------------------------------------------------------------- minhash
