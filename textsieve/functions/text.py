@@ -106,6 +106,22 @@ def strip_markup(c: Column) -> Column:
     return F.regexp_replace(t, TAG, " ")
 
 
+# Page furniture dropped before text extraction: whole navigation, header,
+# footer and aside elements, and div/aside/section blocks whose class or id
+# names an advertisement, banner or cookie notice (innermost blocks only).
+BOILERPLATE_ELEMENTS = ("nav", "footer", "aside", "header")
+BOILERPLATE_MARKERS = r"(?:ad|ads|advert|advertisement|sponsored|banner|promo|cookie|newsletter)"
+
+
+def strip_boilerplate(c: Column) -> Column:
+    """Remove navigation, footer, aside, header and advertisement blocks from HTML."""
+    t = F.coalesce(c, F.lit(""))
+    for name in BOILERPLATE_ELEMENTS:
+        t = F.regexp_replace(t, rf"(?is)<{name}\b[^>]*>.*?</{name}\s*>", " ")
+    marked = rf"(?is)<(div|section|aside)\b[^>]*\b(?:class|id)\s*=\s*[\"']?[^\"'>]*\b{BOILERPLATE_MARKERS}\b[^>]*>[^<]*(?:<(?!/?\1\b)[^<]*)*</\1\s*>"
+    return F.regexp_replace(t, marked, " ")
+
+
 def html_to_text(c: Column) -> Column:
     """Visible text of possibly-HTML content: markup removed, entities decoded once,
     whitespace collapsed and trimmed. Text without ``<`` or ``&`` only has its

@@ -88,3 +88,34 @@ def row_index_in_split(df: DataFrame, split_col: str = "split", order_by: Sequen
     starts = ranked.groupBy(split_col).agg(F.min("_r").alias("_start"))
     out = ranked.join(F.broadcast(starts), split_col)
     return out.withColumn(index_col, F.col("_r") - F.col("_start")).drop("_r", "_start")
+
+
+def running_aggregate(df: DataFrame, order_by: Sequence[str], value: str, out: str, how: str = "sum",
+                      group_by: Sequence[str] = (), inclusive: bool = True,
+                      partitions: int | None = None) -> DataFrame:
+    """Running sum or max of ``value`` in order, restarting per group, without a
+    single-partition window.
+
+    Rows are range-partitioned on (group, order); each range computes its own
+    running value, and the totals of the earlier ranges of the same group (one
+    row per range and group) are added as an offset. A group that holds a third
+    of the table is therefore spread over many ranges.
+    """
+    if how not in ("sum", "max"):
+        raise ValueError("how must be 'sum' or 'max'")
+    agg = F.sum if how == "sum" else F.max
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*group_by, *order_by]
+    ranged = materialize(df.repartitionByRange(n_parts, *keys).withColumn("_part", F.spark_partition_id()))
+    blocks = ranged.groupBy("_part", *group_by).agg(agg(value).alias("_block"))
+    earlier = Window.partitionBy(*group_by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.withColumn("_offset", agg("_block").over(earlier)).drop("_block")
+    upto = Window.currentRow if inclusive else -1
+    inside = Window.partitionBy("_part", *group_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, upto)
+    local = ranged.withColumn("_local", agg(value).over(inside)).join(offsets, ["_part", *group_by])
+    if how == "sum":
+        total = F.coalesce(F.col("_offset"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
+    else:
+        total = F.greatest(F.col("_offset"), F.col("_local"))
+    return local.withColumn(out, total).drop("_part", "_offset", "_local")
