@@ -13,7 +13,7 @@ Two similarity rules are supported.
 * ``ratio``: the Ratcliff-Obershelp ratio ``2M / (len a + len b)`` of Python's
   ``difflib.SequenceMatcher`` with the later text as ``a`` (junk heuristic on
   ``b`` included). It has no lossless blocking, so candidates come from
-  MinHash LSH over character 5-grams (robust to scattered typos, unlike word
+  MinHash LSH over character 9-grams (robust to scattered typos, unlike word
   shingles) and word 3-grams; each candidate passes the lossless length bound
   natively and is then scored by ``difflib`` in an Arrow-batched pandas UDF.
 
@@ -37,7 +37,14 @@ from textsieve.session import materialize
 # with probability 1 - (1 - j**ROWS)**BANDS: 0.984 at 0.5, 0.9998 at 0.65.
 BANDS = 64
 ROWS = 4
-CHAR_GRAM = 5
+# Character blocking for the difflib ratio: 9-grams in 40 bands of 6. A pair at
+# character-9-gram Jaccard 0.7 is caught with probability 0.993 and at 0.89,
+# the weakest true pair measured on the sample tables, with certainty; short
+# grams would flood the verifier, because 5-grams of a small vocabulary repeat
+# across unrelated texts.
+CHAR_GRAM = 9
+CHAR_BANDS = 40
+CHAR_ROWS = 6
 _MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -225,16 +232,16 @@ def ratio_pairs(docs: DataFrame, threshold: float = 0.9, key: str = "seq", text:
                 bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Pairs (earlier, later) whose difflib ratio(later, earlier) >= threshold.
 
-    Candidates: LSH over character 5-grams and over word 3-grams, then the
+    Candidates: LSH over character 9-grams and over word 3-grams, then the
     lossless bound 2*min(len)/(len a + len b) >= threshold, then ``difflib``.
     """
     base = docs.select(F.col(key), F.col(text)).filter(F.col(text) != "")
     signed = materialize(
-        base.withColumn("_csig", minhash_of_chars(F.col(text), CHAR_GRAM, bands, rows))
+        base.withColumn("_csig", minhash_of_chars(F.col(text), CHAR_GRAM, CHAR_BANDS, CHAR_ROWS))
         .withColumn("_wsig", minhash_of_hashes(word_shingles(F.col(text)), bands, rows))
         .select(key, "_csig", "_wsig", F.length(text).alias("_len"))
     )
-    candidates = lsh_candidates(signed, "_csig", key, bands, rows, salt=1).unionByName(
+    candidates = lsh_candidates(signed, "_csig", key, CHAR_BANDS, CHAR_ROWS, salt=1).unionByName(
         lsh_candidates(signed, "_wsig", key, bands, rows, salt=2)
     ).distinct()
     lengths = signed.select(key, "_len")

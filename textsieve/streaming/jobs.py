@@ -167,7 +167,12 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 BUDGET_OUTPUT = "entry_id long, day date, cost_usd double, status string, admitted_usd double"
 BUDGET_STATE = "admitted_nano long"
-LATENESS = "1 day"
+LATENESS_DAYS = 1
+# Spark drops rows behind its watermark before a state function sees them. The
+# stream therefore runs with a watermark this many days behind, so that no row
+# is dropped, and the one-day lateness rule is applied inside the function.
+HORIZON_DAYS = 1000
+_DAY_MS = 86_400_000
 
 
 def _day_end_ms(day: dt.date) -> int:
@@ -176,18 +181,21 @@ def _day_end_ms(day: dt.date) -> int:
 
 
 def budget_tracker(cap_usd: float = K.DEFAULT_CAP_USD, budget_usd: float = K.DEFAULT_BUDGET_USD):
-    """The per-day state function: one integer of admitted spend per open day."""
+    """The per-day state function: one integer of admitted spend per open day.
+
+    A day is closed once the one-day watermark passes its end; its state is
+    freed by an event-time timeout, and rows that arrive afterwards are marked
+    late and never reopen it.
+    """
     cap, budget = K.usd_to_nano(cap_usd), K.usd_to_nano(budget_usd)
+    shift = (HORIZON_DAYS - LATENESS_DAYS) * _DAY_MS
 
     def admit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         day = key[0]
-        watermark = state.getCurrentWatermarkMs()
+        watermark = state.getCurrentWatermarkMs() + shift
         closed = watermark >= _day_end_ms(day)
         if state.hasTimedOut:
-            if closed:
-                state.remove()
-            else:
-                state.setTimeoutDuration(1)
+            state.remove()
             return
         rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("entry_id").sort_values("entry_id")
         admitted = state.get[0] if state.exists else 0
@@ -208,7 +216,7 @@ def budget_tracker(cap_usd: float = K.DEFAULT_CAP_USD, budget_usd: float = K.DEF
                 state.remove()
         else:
             state.update((admitted,))
-            state.setTimeoutDuration(1)
+            state.setTimeoutTimestamp(_day_end_ms(day) + shift)
         yield pd.DataFrame({
             "entry_id": rows["entry_id"].astype("int64"), "day": [day] * len(rows),
             "cost_usd": rows["cost_nano"].astype("int64") / K.NANO, "status": statuses, "admitted_usd": spent,
@@ -225,10 +233,12 @@ def stream_budget(spark: SparkSession, root: str) -> DataFrame:
     calls = arrivals_stream(spark, ledger, ["entry_id"], run)
     priced = K.billed_only(K.with_cost(calls, prices)).withColumn("_event", F.col("ts").cast("timestamp"))
     tracked = (
-        priced.withWatermark("_event", LATENESS)
-        .groupBy(F.to_date("_event").alias("day"))
+        priced.withWatermark("_event", f"{HORIZON_DAYS} days")
+        .withColumn("day", F.to_date("_event"))
+        .select("day", "entry_id", "cost_nano", "_event")
+        .groupBy("day")
         .applyInPandasWithState(
-            budget_tracker(), BUDGET_OUTPUT, BUDGET_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
+            budget_tracker(), BUDGET_OUTPUT, BUDGET_STATE, "append", GroupStateTimeout.EventTimeTimeout
         )
     )
     out = os.path.join(run, "admission")
