@@ -110,6 +110,9 @@ def write_csv(df: DataFrame, path: str, delimiter: str = ",", bom: bool = False,
 def read_csv(spark: SparkSession, path: str, schema: str, delimiter: str = ",") -> DataFrame:
     """Read an exported CSV back with a fixed schema; a leading BOM is dropped."""
     opts = csv_options(delimiter)
+    # Written empty strings are quoted ("") and nulls are bare; read them back that way.
+    opts["emptyValue"] = ""
+    opts["nullValue"] = "\u0000"
     opts["enforceSchema"] = "true"
     return spark.read.options(**opts).schema(schema).csv(path)
 

@@ -117,8 +117,9 @@ def stream_csv_export(spark: SparkSession, root: str) -> DataFrame:
         classified.unpersist()
 
     _run(lines.writeStream.foreachBatch(each), os.path.join(run, "checkpoint"))
-    opts = csv_options(",")
-    return spark.read.options(**opts).schema(CSV_STREAM_SCHEMA).csv(csv_dir)
+    from textsieve.sinks.files import read_csv
+
+    return read_csv(spark, csv_dir, CSV_STREAM_SCHEMA, ",")
 
 
 # ----------------------------------------------------------------------- cache
