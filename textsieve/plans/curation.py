@@ -46,7 +46,9 @@ def cleaned_rows(df: DataFrame, content: str = "content", min_chars: int = MIN_C
 
 def dedup_population(df: DataFrame, content: str = "content", order_by: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Filtered, exact-deduplicated rows: the population compared for near copies."""
-    cleaned = cleaned_rows(df, content)
+    # Checkpointed before the filter: a filter on ``passed`` would otherwise be
+    # pushed below the projection and re-run the cleaning inside the predicate.
+    cleaned = materialize(cleaned_rows(df, content))
     return exact_dedup(cleaned.filter("passed"), "text", order_by)
 
 
@@ -125,19 +127,22 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def curation_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Rows read, after filters, after exact dedup, and the split sizes of those."""
+    """Rows read, after filters, after exact dedup, and the split sizes of those.
+
+    One pass: the cleaned text is computed once per row inside a projection and
+    all three counts come from a single aggregation. Distinct texts are counted
+    by digest with partial aggregation, so a text copied into a third of the
+    corpus collapses to one row per task before the shuffle.
+    """
     cleaned = cleaned_rows(_records(spark, root))
-    unique = exact_dedup(cleaned.filter("passed"), "text")
-    totals = cleaned.agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("passed")).alias("after_filter"))
-    n = unique.agg(F.count(F.lit(1)).alias("after_exact"))
+    counts = cleaned.agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("passed")).alias("after_filter"),
+        F.count_distinct(F.when(F.col("passed"), F.sha2(F.col("text"), 256))).alias("after_exact"),
+    )
     train = F.floor(F.col("after_exact") * 8 / 10).cast("long")
     val = F.floor(F.col("after_exact") / 10).cast("long")
-    row = totals.first(), n.first()
-    spark_df = spark.createDataFrame(
-        [(int(row[0]["total"]), int(row[0]["after_filter"]), int(row[1]["after_exact"]))],
-        "total bigint, after_filter bigint, after_exact bigint",
-    )
-    return spark_df.select(
+    return counts.select(
         "total", "after_filter", "after_exact",
         train.alias("train"), val.alias("val"), (F.col("after_exact") - train - val).alias("test"),
     )
@@ -192,7 +197,7 @@ def row_index_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _population(spark: SparkSession, root: str) -> DataFrame:
-    return materialize(dedup_population(_records(spark, root)).select("seq", "text"))
+    return materialize(dedup_population(_records(spark, root).select("seq", "content")).select("seq", "text"))
 
 
 def near_dup_pairs(spark: SparkSession, root: str) -> DataFrame:
