@@ -51,20 +51,26 @@ _MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
 # ---------------------------------------------------------------- shingles
 
 
+# A word 3-gram starts at every word start (string start or just after a
+# space) and runs over the next three space-separated words; the look-ahead
+# lets consecutive 3-grams overlap. Words may be empty, exactly as with
+# ``str.split(" ")``.
+WORD_TRIGRAM = r"(?<![^ ])(?=([^ ]* [^ ]* [^ ]*))"
+
+
+def word_trigrams(text: Column) -> Column:
+    """The word 3-grams of a text in order, repeats included (split on single spaces)."""
+    return F.coalesce(F.regexp_extract_all(text, F.lit(WORD_TRIGRAM), 1), F.array().cast("array<string>"))
+
+
 def word_shingles(text: Column) -> Column:
     """Distinct 64-bit hashes of the word 3-grams of a text (split on single spaces).
 
-    The 3-grams are built by zipping the word array with itself shifted by one
-    and two, so each array is computed once per row. A text with fewer than
-    three words has no shingles.
+    The 3-grams come from one regular-expression scan of the text, so no
+    per-word arrays are built. A text with fewer than three words has no
+    shingles.
     """
-    words = F.split(text, " ", -1)
-    n = F.size(words)
-    pairs = F.zip_with(words, F.slice(words, 2, n), lambda a, b: F.concat(a, F.lit(" "), b))
-    triples = F.zip_with(pairs, F.slice(words, 3, n), lambda ab, c: F.concat(ab, F.lit(" "), c))
-    grams = F.filter(triples, lambda g: g.isNotNull())
-    hashed = F.array_distinct(F.transform(grams, lambda g: F.xxhash64(g)))
-    return F.when((text != "") & (n >= 3), hashed).otherwise(F.array().cast("array<bigint>"))
+    return F.array_distinct(F.transform(word_trigrams(text), lambda g: F.xxhash64(g)))
 
 
 # ----------------------------------------------------------------- minhash
