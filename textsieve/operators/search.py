@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from textsieve.functions.text import html_to_text
 from textsieve.functions.urls import domain_matches, normalize_domain, url_host
+from textsieve.session import materialize
 
 MAX_HITS = 100
 DEFAULT_LIMIT = 10
@@ -163,22 +164,35 @@ def bm25_search(topics: DataFrame, corpus: DataFrame, key: str = "seq", content:
     """Rank the corpus against every topic by BM25; relevance is divided by the
     topic's best score. Returns (topic_id, rank, seq, relevance) for the first
     min(max_results, 100) hits (null gives 10, 0 none); topics with a negative
-    limit give no rows (see ``invalid_limits``)."""
+    limit give no rows (see ``invalid_limits``).
+
+    The corpus is cleaned and tokenised once: each document contributes one
+    marker row carrying its length plus one row per occurrence of a term some
+    topic asks for, and only those rows are counted and checkpointed. Ranking
+    keeps at most 100 rows per topic in every task before the shuffle, so a
+    topic matching a third of the corpus still moves only its top hits.
+    """
     docs = corpus.select(F.col(key).alias("_doc"), terms(html_to_text(F.col(content))).alias("_terms"))
-    docs = docs.withColumn("_dl", F.size("_terms"))
-    stats = docs.agg(F.count(F.lit(1)).alias("_N"), F.avg("_dl").alias("_avgdl")).first()
-    n_docs, avgdl = int(stats["_N"]), float(stats["_avgdl"] or 0.0)
     query = (
         topics.filter(F.col("max_results").isNull() | (F.col("max_results") >= 0))
         .select("topic_id", F.explode(F.array_distinct(terms(F.col("topic")))).alias("_term"))
     )
-    wanted = query.select("_term").distinct()
-    postings = (
-        docs.select("_doc", "_dl", F.explode("_terms").alias("_term"))
-        .join(wanted, "_term", "left_semi")
+    wanted = query.select("_term", F.lit(True).alias("_wanted")).distinct()
+    # "" is never a term (terms are non-empty runs), so it marks the per-document row.
+    occurrences = docs.select(
+        "_doc", F.size("_terms").alias("_dl"), F.explode(F.concat(F.array(F.lit("")), "_terms")).alias("_term")
+    )
+    counted = materialize(
+        occurrences.join(wanted, "_term", "left")
+        .filter((F.col("_term") == "") | F.col("_wanted").isNotNull())
         .groupBy("_doc", "_dl", "_term")
         .agg(F.count(F.lit(1)).alias("_tf"))
     )
+    stats = counted.filter(F.col("_term") == "").agg(
+        F.count(F.lit(1)).alias("_N"), F.avg("_dl").alias("_avgdl")
+    ).first()
+    n_docs, avgdl = int(stats["_N"]), float(stats["_avgdl"] or 0.0)
+    postings = counted.filter(F.col("_term") != "")
     df = postings.groupBy("_term").agg(F.count(F.lit(1)).alias("_df"))
     idf = F.log(F.lit(1.0) + (F.lit(n_docs) - F.col("_df") + F.lit(0.5)) / (F.col("_df") + F.lit(0.5)))
     weights = df.select("_term", idf.alias("_idf"))
@@ -196,9 +210,12 @@ def bm25_search(topics: DataFrame, corpus: DataFrame, key: str = "seq", content:
         F.least(F.coalesce(F.col("max_results"), F.lit(DEFAULT_LIMIT)), F.lit(MAX_HITS)).alias("_k"),
     )
     by_topic = Window.partitionBy("topic_id")
+    # A literal bound right after row_number lets Spark keep the top rows per task.
+    top = scored.withColumn(
+        "rank", F.row_number().over(by_topic.orderBy(F.desc("_score"), F.asc("_doc")))
+    ).filter(F.col("rank") <= F.lit(MAX_HITS))
     ranked = (
-        scored.withColumn("rank", F.row_number().over(by_topic.orderBy(F.desc("_score"), F.asc("_doc"))))
-        .withColumn("_best", F.max("_score").over(by_topic))
+        top.withColumn("_best", F.max("_score").over(by_topic))
         .join(limits, "topic_id")
         .filter(F.col("rank") <= F.col("_k"))
     )
