@@ -45,7 +45,6 @@ ROWS = 4
 CHAR_GRAM = 9
 CHAR_BANDS = 40
 CHAR_ROWS = 6
-_MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
 # ---------------------------------------------------------------- shingles
@@ -76,15 +75,8 @@ def word_shingles(text: Column) -> Column:
 # ----------------------------------------------------------------- minhash
 
 
-def _hash_params(k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    rng = np.random.default_rng(seed)
-    a = rng.integers(1, 2**63, size=k, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    b = rng.integers(0, 2**63, size=k, dtype=np.uint64)
-    return a, b
-
-
 def _mix(x: np.ndarray) -> np.ndarray:
-    # splitmix64 finaliser: decorrelates the affine maps.
+    # splitmix64 finaliser: spreads every input bit over the whole word.
     x = x ^ (x >> np.uint64(30))
     x = x * np.uint64(0xBF58476D1CE4E5B9)
     x = x ^ (x >> np.uint64(27))
@@ -92,16 +84,54 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _signature(hashes: np.ndarray, a: np.ndarray, b: np.ndarray, chunk: int = 2048) -> np.ndarray:
-    k = a.shape[0]
+_EMPTY = np.iinfo(np.int64).max
+_UNSET = np.iinfo(np.uint64).max
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+# Probes per empty bin when borrowing from a filled bin; a text with m filled
+# bins out of k misses all of them with probability (1 - m/k) ** PROBES.
+PROBES = 128
+
+
+def _probe_table(k: int, seed: int) -> np.ndarray:
+    """For each bin, a fixed pseudo-random sequence of bins to borrow from."""
+    j = np.arange(k, dtype=np.uint64)[:, None]
+    t = np.arange(1, PROBES + 1, dtype=np.uint64)[None, :]
+    with np.errstate(over="ignore"):
+        h = _mix(j * _GOLDEN + t * np.uint64(0xD1B54A32D192ED03) + np.uint64(seed))
+    return (h % np.uint64(k)).astype(np.intp)
+
+
+def _signature(hashes: np.ndarray, k: int, seed: int, probes: np.ndarray) -> np.ndarray:
+    """One-permutation MinHash of a set of 64-bit shingle hashes, ``k`` values.
+
+    Every shingle is hashed once and falls into one of ``k`` bins; a bin keeps
+    its smallest hash, so two sets agree on a bin with probability close to
+    their Jaccard similarity. An empty bin takes the value of the first filled
+    bin along its own fixed probe sequence (optimal densification, Shrivastava
+    2017), so short texts still get a full signature whose values stay nearly
+    independent across bins. The cost is linear in the number of shingles, not
+    in shingles times ``k``.
+    """
     if hashes.size == 0:
-        return np.full(k, np.iinfo(np.int64).max, dtype=np.int64)
-    best = np.full(k, _MASK, dtype=np.uint64)
-    h = hashes.astype(np.uint64)
+        return np.full(k, _EMPTY, dtype=np.int64)
     with np.errstate(over="ignore"):
-        for start in range(0, h.size, chunk):
-            block = h[start:start + chunk, None] * a[None, :] + b[None, :]
-            best = np.minimum(best, _mix(block).min(axis=0))
+        x = _mix(hashes.astype(np.uint64) ^ np.uint64(seed) * _GOLDEN)
+        bins = ((x >> np.uint64(32)) * np.uint64(k)) >> np.uint64(32)
+        best = np.full(k, _UNSET, dtype=np.uint64)
+        np.minimum.at(best, bins.astype(np.intp), x)
+        empty = np.flatnonzero(best == _UNSET)
+        if empty.size:
+            filled = best != _UNSET
+            tries = probes[empty]
+            hit = filled[tries]
+            first = hit.argmax(axis=1)
+            source = tries[np.arange(empty.size), first]
+            # Bins whose probes all miss take the next filled bin to the right.
+            missed = ~hit[np.arange(empty.size), first]
+            if missed.any():
+                nz = np.flatnonzero(filled)
+                source[missed] = nz[np.searchsorted(nz, empty[missed]) % nz.size]
+            best[empty] = best[source]
     return (best >> np.uint64(1)).astype(np.int64)
 
 
@@ -114,16 +144,17 @@ def _char_gram_hashes(text: str, q: int) -> np.ndarray:
     with np.errstate(over="ignore"):
         for j in range(q):
             h = h * np.uint64(1_000_003) + cps[j:j + width]
-    return np.unique(h)
+    return h
 
 
 def minhash_of_hashes(shingles: Column, bands: int = BANDS, rows: int = ROWS, seed: int = 1) -> Column:
     """MinHash signature of an ``array<bigint>`` shingle set (empty set: all max)."""
-    a, b = _hash_params(bands * rows, seed)
+    k = bands * rows
+    probes = _probe_table(k, seed)
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
     def _sig(col: pd.Series) -> pd.Series:
-        return pd.Series([_signature(np.asarray(v, dtype=np.int64).view(np.uint64), a, b) for v in col])
+        return pd.Series([_signature(np.asarray(v, dtype=np.int64).view(np.uint64), k, seed, probes) for v in col])
 
     return _sig(shingles)
 
@@ -131,11 +162,12 @@ def minhash_of_hashes(shingles: Column, bands: int = BANDS, rows: int = ROWS, se
 def minhash_of_chars(text: Column, q: int = CHAR_GRAM, bands: int = BANDS, rows: int = ROWS,
                      seed: int = 2) -> Column:
     """MinHash signature of the set of character q-grams of a text."""
-    a, b = _hash_params(bands * rows, seed)
+    k = bands * rows
+    probes = _probe_table(k, seed)
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
     def _sig(col: pd.Series) -> pd.Series:
-        return pd.Series([_signature(_char_gram_hashes(t or "", q), a, b) for t in col])
+        return pd.Series([_signature(_char_gram_hashes(t or "", q), k, seed, probes) for t in col])
 
     return _sig(text)
 
