@@ -18,6 +18,9 @@ def test_html_cases(spark):
     assert one(spark, T.html_to_text, "<style>p{}</style><p>x</p><template>t</template>y") == "x y"
     assert one(spark, T.html_to_text, "a &#39;b&#39; &#x41; &#8212; &bogus; &#99999999;") == "a 'b' A — &bogus; &#99999999;"
     assert one(spark, T.html_to_text, "<html><script>never closed") == ""
+    # A comment opener inside a script body is script text; the text after the script stays.
+    assert one(spark, T.html_to_text, '<script>s="<!--";</script>seen--> <!-- <script> -->kept') == "seen--> kept"
+    assert one(spark, T.html_to_text, "<!DOCTYPE html><!-- unclosed <p>x") == "x"
 
 
 def test_whitespace(spark):

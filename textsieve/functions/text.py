@@ -21,12 +21,22 @@ SPACE = r"[\s\p{Z}\x0B\x1C-\x1F\x85]"
 # for the junk filter (underscores, punctuation and combining marks included).
 SYMBOL = r"[^\p{L}\p{N} ]"
 
-# Regular expressions that strip markup. None uses back-references or
-# look-around, so the same patterns also run on RE2-style engines.
-COMMENT = r"(?s)<!--.*?-->"
-DOCTYPE = r"(?is)<!doctype[^>]*>"
+# Markup is removed in one left-to-right scan, the way an HTML tokenizer reads
+# it: at each "<" the first of these that matches wins. Comments, the doctype
+# and the whole body of a raw-text element (script, style, template, up to its
+# closing tag even with "</p>" inside a string, or to the end if unclosed) are
+# dropped; any other tag ("<" then a letter, "/" or "!", up to the next ">")
+# becomes a space. A "<!--" inside a script body is script text, not a
+# comment. No back-references or look-around, so RE2-style engines run it too.
+COMMENT = r"!--.*?-->"
+DOCTYPE = r"!doctype[^>]*>"
 RAW_TEXT_ELEMENTS = ("script", "style", "template")
-TAG = r"<[A-Za-z/!][^>]*>"
+TAG = r"[A-Za-z/!][^>]*>"
+MARKUP = (
+    "(?is)<(?:" + COMMENT + "|" + DOCTYPE
+    + "".join(rf"|{name}\b[^>]*>.*?(?:</{name}\s*>|\z)" for name in RAW_TEXT_ELEMENTS)
+    + "|" + TAG + ")"
+)
 
 # A character reference: decimal, hexadecimal or named, always with ';'.
 ENTITY = r"&(#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);"
@@ -95,15 +105,9 @@ def normalize_whitespace(c: Column) -> Column:
 def strip_markup(c: Column) -> Column:
     """Remove comments, the doctype and raw-text element bodies; other tags become spaces.
 
-    A raw-text element (script, style, template) runs to its closing tag even
-    when a string inside it holds ``</p>``; an unclosed one runs to the end.
+    One scan over the text (see ``MARKUP``); null gives ''.
     """
-    t = F.coalesce(c, F.lit(""))
-    t = F.regexp_replace(t, COMMENT, " ")
-    t = F.regexp_replace(t, DOCTYPE, " ")
-    for name in RAW_TEXT_ELEMENTS:
-        t = F.regexp_replace(t, rf"(?is)<{name}\b[^>]*>.*?(?:</{name}\s*>|\z)", " ")
-    return F.regexp_replace(t, TAG, " ")
+    return F.regexp_replace(F.coalesce(c, F.lit("")), MARKUP, " ")
 
 
 # Page furniture dropped before text extraction: whole navigation, header,

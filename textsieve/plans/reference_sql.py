@@ -11,7 +11,7 @@ from __future__ import annotations
 import html.entities
 
 from textsieve.functions.text import (
-    COMMENT, DOCTYPE, ENTITY, ENTITY_NAMES, RAW_TEXT_ELEMENTS, SPACE, SYMBOL, TAG,
+    ENTITY, ENTITY_NAMES, MARKUP, SPACE, SYMBOL,
 )
 from textsieve.functions.urls import CREDIBILITY_TIERS, DEFAULT_CREDIBILITY
 
@@ -35,11 +35,7 @@ def _decode_one(m: str) -> str:
 
 
 def _strip(t: str) -> str:
-    t = f"regexp_replace({t}, {_q(COMMENT)}, ' ', 'g')"
-    t = f"regexp_replace({t}, {_q(DOCTYPE)}, ' ', 'g')"
-    for name in RAW_TEXT_ELEMENTS:
-        t = f"regexp_replace({t}, {_q(rf'(?is)<{name}\b[^>]*>.*?(?:</{name}\s*>|\z)')}, ' ', 'g')"
-    return f"regexp_replace({t}, {_q(TAG)}, ' ', 'g')"
+    return f"regexp_replace({t}, {_q(MARKUP)}, ' ', 'g')"
 
 
 def _normalize(t: str) -> str:
