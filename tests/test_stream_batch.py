@@ -91,3 +91,74 @@ def test_approx_distinct_hosts_near_exact(spark, root):
     assert set(got) == set(hosts)
     for slug, s in hosts.items():
         assert abs(got[slug] - len(s)) <= max(1, 0.05 * len(s)), slug
+
+
+RETRY = {429, 500, 503}
+
+
+def _fallback_brute_force(replies):
+    by_key = defaultdict(list)
+    for r in replies:
+        by_key[r.request_key].append(r)
+    out = {}
+    for key, rows in by_key.items():
+        firsts = sorted((r for r in rows if r.attempt == 1), key=lambda r: (r.answered_at, r.reply_id))
+        seconds = sorted((r for r in rows if r.attempt == 2), key=lambda r: (r.answered_at, r.reply_id))
+        for i, f in enumerate(firsts):
+            nxt = firsts[i + 1].answered_at if i + 1 < len(firsts) else None
+            if f.status == 200:
+                out[(key, f.answered_at)] = ("ok", f.model, 1)
+            elif f.status in RETRY:
+                follow = [s for s in seconds if s.answered_at >= f.answered_at and (nxt is None or s.answered_at < nxt)]
+                if follow:
+                    s = follow[0]
+                    out[(key, f.answered_at)] = ("ok", s.model, 2) if s.status == 200 else ("failed", None, 2)
+                else:
+                    out[(key, f.answered_at)] = ("failed", None, 1)
+            else:
+                out[(key, f.answered_at)] = ("failed", None, 1)
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_model_fallback_and_rate(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    want = _fallback_brute_force(table(spark, root, "analysis_replies").collect())
+    got = {(r.request_key, r.first_at): (r.status, r.answered_by, r.attempts)
+           for r in accounting.model_fallback(spark, root).collect()}
+    assert got == want
+    per_day = defaultdict(lambda: [0, 0, 0])
+    for (_, first_at), (status, _, attempts) in want.items():
+        day = per_day[first_at.date()]
+        day[0] += 1
+        day[1] += attempts == 2 and status == "ok"
+        day[2] += status == "failed"
+    rate = {r.day: [r.requests, r.fallback_answers, r.failed] for r in accounting.fallback_rate(spark, root).collect()}
+    assert rate == {d: list(v) for d, v in per_day.items()}
+
+
+def test_retry_chain_on_one_hot_key(spark):
+    # Made-up replies: one request key retried many times; some second attempts share
+    # their timestamp with the next first attempt, and some first attempts get none.
+    import datetime as dt
+    from collections import namedtuple
+
+    from textsieve.operators.analysis import resolve_fallback
+
+    Reply = namedtuple("Reply", "reply_id request_key attempt status model answered_at")
+    t0 = dt.datetime(2026, 1, 1)
+    statuses = [429, 200, 500, 503, 404, 429, 429]
+    rows, rid = [], 0
+    for i in range(300):
+        rid += 1
+        rows.append(Reply(rid, "hot", 1, statuses[i % len(statuses)], "main", t0 + dt.timedelta(minutes=2 * i)))
+        if i % 3:
+            rid += 1
+            lag = 2 if i % 4 == 0 else 1
+            rows.append(Reply(rid, "hot", 2, 200 if i % 2 else 503, "backup", t0 + dt.timedelta(minutes=2 * i + lag)))
+    rows.append(Reply(rid + 1, "cold", 1, 500, "main", t0))
+    df = spark.createDataFrame([tuple(r) for r in rows], "reply_id long, request_key string, attempt int, "
+                                                        "status int, model string, answered_at timestamp_ntz")
+    got = {(r.request_key, r.first_at): (r.status, r.answered_by, r.attempts)
+           for r in resolve_fallback(df.repartition(5)).collect()}
+    assert got == _fallback_brute_force(rows)
