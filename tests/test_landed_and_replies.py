@@ -104,3 +104,16 @@ def test_search_ingest_and_title_digest(spark, data_dir, folder):
     assert got == want_hits
     digest = {r.response_id: r.digest for r in collection.title_digest(spark, root).collect()}
     assert digest == want_digest
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_failed_replies(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    want = set()
+    for r in table(spark, root, "search_responses").collect():
+        if r.status != 200:
+            want.add((r.response_id, "status"))
+        elif _usable_hits(r.body) is None:
+            want.add((r.response_id, "unreadable body"))
+    got = {(r.response_id, r.reason) for r in collection.failed_replies(spark, root).collect()}
+    assert got == want

@@ -68,6 +68,13 @@ def _responses(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "search_responses")
 
 
+def failed_replies(spark: SparkSession, root: str) -> DataFrame:
+    """Stored search replies that yield no hits: a status other than 200, or a
+    body that is not a JSON object holding a results array. Collection writes
+    this list beside its landing so failed searches can be re-run."""
+    return S.failed_replies(_responses(spark, root))
+
+
 def search_ingest(spark: SparkSession, root: str) -> DataFrame:
     """One document row per hit of every usable stored reply."""
     return S.search_hits(_responses(spark, root)).select(
