@@ -46,10 +46,11 @@ def cleaned_rows(df: DataFrame, content: str = "content", min_chars: int = MIN_C
 
 def dedup_population(df: DataFrame, content: str = "content", order_by: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Filtered, exact-deduplicated rows: the population compared for near copies."""
-    # Checkpointed before the filter: a filter on ``passed`` would otherwise be
-    # pushed below the projection and re-run the cleaning inside the predicate.
-    cleaned = materialize(cleaned_rows(df, content))
-    return exact_dedup(cleaned.filter("passed"), "text", order_by)
+    # ``passed`` depends on the text alone, so every copy of a text shares it and
+    # deduplicating before filtering keeps the same rows. The filter then sits
+    # above the window (it names no partition column) and is not pushed into the
+    # projection, where it would re-run the cleaning inside the predicate.
+    return exact_dedup(cleaned_rows(df, content), "text", order_by).filter("passed")
 
 
 def curate(df: DataFrame, metric: str = "ratio", threshold: float | None = None, key: str = "seq",
