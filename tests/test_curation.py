@@ -126,3 +126,11 @@ def test_curate_small_frame(spark):
     assert card.num_after_dedup == sum(card.splits)
     assert result.dataset.columns[-1] == "split"
     assert result.dataset.select(F.countDistinct("seq")).first()[0] == card.num_after_dedup
+
+
+def test_long_chain_survivors(spark):
+    # A path 0-1-...-79 needs 40 rounds: each round keeps the next even node and drops its successor.
+    from textsieve.operators.survivors import dropped_by_earlier_kept
+
+    edges = spark.createDataFrame([(i, i + 1) for i in range(79)], "earlier_seq long, later_seq long")
+    assert sorted(r.seq for r in dropped_by_earlier_kept(edges).collect()) == list(range(1, 80, 2))

@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 from textsieve.session import materialize
 
 
+# Per-round drops are checkpointed; every this many rounds they are merged into
+# one table, so long chains neither rewrite all drops each round nor build a
+# union of thousands of inputs.
+COMPACT_EVERY = 32
+
+
 class TooManyRounds(RuntimeError):
     """The dependency chains are longer than the allowed number of rounds."""
 
@@ -26,7 +32,7 @@ def dropped_by_earlier_kept(edges: DataFrame, earlier: str = "earlier_seq", late
     """Nodes removed by the greedy rule, as one column ``seq``."""
     spark = edges.sparkSession
     live = materialize(edges.select(F.col(earlier).alias("a"), F.col(later).alias("b")).distinct())
-    dropped: DataFrame | None = None
+    rounds: list[DataFrame] = []
     for _ in range(max_rounds):
         if live.isEmpty():
             break
@@ -41,13 +47,22 @@ def dropped_by_earlier_kept(edges: DataFrame, earlier: str = "earlier_seq", late
             .select("a", "b")
         )
         live = materialize(live)
-        dropped = drop if dropped is None else materialize(dropped.unionByName(drop))
+        rounds.append(drop)
+        if len(rounds) == COMPACT_EVERY:
+            rounds = [materialize(_union(rounds))]
     else:
         if not live.isEmpty():
             raise TooManyRounds(f"near-duplicate chains need more than {max_rounds} rounds")
-    if dropped is None:
+    if not rounds:
         return spark.createDataFrame([], "seq bigint")
-    return dropped
+    return _union(rounds)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def greedy_survivors(rows: DataFrame, edges: DataFrame, key: str = "seq", max_rounds: int = 10_000) -> DataFrame:
