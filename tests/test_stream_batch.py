@@ -162,3 +162,45 @@ def test_retry_chain_on_one_hot_key(spark):
     got = {(r.request_key, r.first_at): (r.status, r.answered_by, r.attempts)
            for r in resolve_fallback(df.repartition(5)).collect()}
     assert got == _fallback_brute_force(rows)
+
+
+def test_budget_admission_and_alerts_on_busy_days(spark):
+    # Made-up priced calls: two busy days that pass the 8 USD alert and the 10 USD budget,
+    # with calls over the 0.50 cap, zero-cost calls and a cheap call that still fits late.
+    import datetime as dt
+
+    costs = {
+        dt.date(2026, 3, 1): [450_000_000] * 20 + [600_000_000, 0, 100_000_000, 30_000_000, 49_000_000],
+        dt.date(2026, 3, 2): [499_000_000, 10_000_000] * 20 + [500_000_000, 500_000_001, 1],
+        dt.date(2026, 3, 3): [100_000_000] * 5,
+    }
+    rows, entry = [], 0
+    for day, day_costs in costs.items():
+        for i, c in enumerate(day_costs):
+            entry += 1
+            rows.append((entry, dt.datetime.combine(day, dt.time(0, 0)) + dt.timedelta(minutes=i), c))
+    calls = spark.createDataFrame(rows, "entry_id long, ts timestamp, cost_nano long").repartition(4)
+    admission = K.budget_admission(calls)
+    got = {r.entry_id: (r.status, r.admitted_usd) for r in admission.collect()}
+    want, alerts = {}, {}
+    for day, day_costs in costs.items():
+        spent = 0
+        for e, _, c in [r for r in rows if r[1].date() == day]:
+            if c > 500_000_000:
+                status = "over_cap"
+            elif spent + c <= 10_000_000_000:
+                spent += c
+                status = "admitted"
+            else:
+                status = "over_budget"
+            want[e] = (status, spent / K.NANO)
+            if status == "admitted" and spent >= 8_000_000_000 and day not in alerts:
+                alerts[day] = (e, spent / K.NANO)
+    assert got.keys() == want.keys()
+    for e, (status, usd) in want.items():
+        assert got[e][0] == status and got[e][1] == pytest.approx(usd, abs=1e-9), e
+    assert len(alerts) == 2
+    found = {r.day: (r.entry_id, r.admitted_usd) for r in K.budget_alerts(admission).collect()}
+    assert found.keys() == alerts.keys()
+    for day, (e, usd) in alerts.items():
+        assert found[day][0] == e and found[day][1] == pytest.approx(usd, abs=1e-9)
