@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from textsieve.llm import hashing
 from textsieve.llm.components import connected_components
+from textsieve.llm.sizes import broadcast_if_small
 from textsieve.session import materialize
 
 #: 40 bands of 6 samples: two sets with similarity 0.8 share no band once in 200,000 cases.
@@ -191,7 +192,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .select(F.col("node").alias("class_id"), "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
-    members = candidates.select(F.col("node").alias("class_id"))
+    members = broadcast_if_small(candidates.select(F.col("node").alias("class_id")))
     sets = (
         texts.withColumnRenamed("doc_id", "class_id").join(members, "class_id").dropDuplicates(["class_id"])
         .mapInPandas(_hashed(shingle), f"class_id {id_type}, shingles binary")
