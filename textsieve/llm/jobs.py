@@ -5,15 +5,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textsieve.llm import (
     decontamination,
     language_id,
+    line_dedup,
+    main_text,
     near_dedup,
     packing,
     quality_rules,
     secret_scan,
     substring_dedup,
+    web_archive,
 )
 from textsieve.sources.tables import table
 
@@ -57,3 +61,19 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word runs."""
     return near_dedup.near_duplicate_groups(table(spark, root, "documents"), shingle=4)
+
+
+def line_boilerplate(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines each document has and loses, and a digest of the rest."""
+    kept = line_dedup.remove_boilerplate_lines(table(spark, root, "documents"))
+    return kept.select("doc_id", "n_lines", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """What WARC archives of all pages hold, read back and ordered by URL and time."""
+    return web_archive.archived_pages(table(spark, root, "pages"))
+
+
+def page_text(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every page."""
+    return main_text.main_text(table(spark, root, "pages"))
