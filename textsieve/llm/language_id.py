@@ -73,7 +73,8 @@ def _summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             langs = batch["lang"].iloc[at : at + len(vectors)].to_numpy()
             for lang in set(langs):
                 total[lang] = total.get(lang, 0) + vectors[langs == lang].sum(0, dtype=np.float64)
-    yield pd.DataFrame({"lang": list(total), "total": [v.tolist() for v in total.values()]})
+    if total:
+        yield pd.DataFrame({"lang": list(total), "total": [v.tolist() for v in total.values()]})
 
 
 def learn_profiles(labelled: DataFrame, most: int = 20_000) -> dict[str, np.ndarray]:

@@ -24,21 +24,21 @@ from textsieve.session import materialize
 
 #: Shorter lines are compared for equality only: a few edits change what they say.
 LEAST_LENGTH = 20
-#: An edit changes the counts of two letters by one each at most; these letters are counted.
-_COUNTED = "entiar"
-_COUNT_BITS = 8
+#: An edit changes the counts of two letters by one each at most. These letters are counted, modulo 16.
+_COUNTED = "etaoinsrhldcumgf"
 
 
 def _letter_counts(line: str) -> Column:
-    """How often each counted letter occurs, up to 255, packed into one number."""
-    counts = [F.least(F.octet_length(line) - F.octet_length(F.replace(line, F.lit(c))), F.lit(255)).cast("long") for c in _COUNTED]
-    return reduce(lambda total, c: F.shiftleft(total, _COUNT_BITS) + c, counts)
+    """How often each counted letter occurs, modulo 16, packed into one number."""
+    counts = [(F.octet_length(line) - F.octet_length(F.replace(line, F.lit(c)))).cast("long").bitwiseAND(F.lit(15)) for c in _COUNTED]
+    return reduce(lambda total, c: F.shiftleft(total, 4).bitwiseOR(c), counts)
 
 
-def _count_distance(a: str, b: str) -> Column:
-    shifts = [_COUNT_BITS * i for i in range(len(_COUNTED))]
-    parts = [[F.shiftright(column, n).bitwiseAND(F.lit(255)) for column in (a, b)] for n in shifts]
-    return reduce(Column.__add__, [F.abs(x - y) for x, y in parts])
+def _count_distance(a: Column, b: Column) -> Column:
+    """By how many letters two lines differ at least; differences of more than 8 may seem smaller, never larger."""
+    digits = [[F.shiftright(x, 4 * i).bitwiseAND(F.lit(15)) for x in (a, b)] for i in range(len(_COUNTED))]
+    parts = [(x - y).bitwiseAND(F.lit(15)) for x, y in digits]
+    return reduce(Column.__add__, [F.least(x, 16 - x) for x in parts])
 
 
 def _key(length: Column, number: int, text: Column) -> Column:
