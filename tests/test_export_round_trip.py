@@ -36,7 +36,8 @@ def test_split_exports_round_trip(spark, data_dir):
     assert _bag(exports.export_dataset_parquet(spark, root).collect(), full) == _bag(dataset, full)
 
     by_seq = {r.seq: r for r in dataset}
-    detailed = {r.seq: r for r in exports.project_detailed(spark, root).collect()}
+    detailed = {r.seq: {**r.asDict(), "content": by_seq[r.seq].content}
+                for r in exports.project_detailed(spark, root).collect() if r.seq in by_seq}
     want = Counter((by_seq[s].split, *(detailed[s][c] for c in DETAILED)) for s in by_seq)
     rows = exports.csv_export_splits(spark, root).collect()
     assert _bag(rows, ("split", *DETAILED)) == want

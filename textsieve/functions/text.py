@@ -34,16 +34,16 @@ RAW_TEXT_ELEMENTS = ("script", "style", "template")
 TAG = r"[A-Za-z/!][^>]*>"
 MARKUP = (
     "(?is)<(?:" + COMMENT + "|" + DOCTYPE
-    + "".join(rf"|{name}\b[^>]*>.*?(?:</{name}\s*>|\z)" for name in RAW_TEXT_ELEMENTS)
+    + "".join(rf"|{name}(?:[\s/][^>]*)?>.*?(?:</{name}\s*>|\z)" for name in RAW_TEXT_ELEMENTS)
     + "|" + TAG + ")"
 )
 
 # A character reference: decimal, hexadecimal or named, always with ';'.
 ENTITY = r"&(#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);"
 
-# Named character references decoded natively: the common HTML names (their
-# values come from the HTML5 table in Python's standard library).
-ENTITY_NAMES = (
+# Named character references: all of the HTML5 table in Python's standard
+# library. Names are looked up in this order, so common ones come first.
+COMMON_ENTITY_NAMES = (
     "amp lt gt quot apos nbsp copy reg trade middot hellip mdash ndash "
     "lsquo rsquo ldquo rdquo sbquo bdquo laquo raquo bull deg times divide "
     "plusmn sect para cent pound yen euro iexcl iquest shy ensp emsp thinsp "
@@ -53,6 +53,9 @@ ENTITY_NAMES = (
     "ntilde Ntilde aring Aring oslash Oslash aelig AElig "
     "AMP LT GT QUOT COPY REG"
 ).split()
+ENTITY_NAMES = list(
+    dict.fromkeys([*COMMON_ENTITY_NAMES, *(name[:-1] for name in html.entities.html5 if name.endswith(";"))])
+)
 
 
 def _named_entity_map() -> Column:
@@ -76,8 +79,7 @@ def decode_entities(c: Column) -> Column:
 
     def decode_one(m: Column) -> Column:
         is_hex = m.startswith("&#x") | m.startswith("&#X")
-        digits = F.substring(m, 3, 12)
-        digits = F.regexp_replace(digits, r"[xX;]", "")
+        digits = F.regexp_replace(m, r"^&#[xX]?0*|;", "")
         cp = F.when(
             m.startswith("&#"),
             F.when(F.length(digits) > 7, F.lit(None).cast("bigint")).otherwise(
@@ -114,7 +116,7 @@ def strip_markup(c: Column) -> Column:
 # footer and aside elements, and div/aside/section blocks whose class or id
 # names an advertisement, banner or cookie notice (innermost blocks only).
 BOILERPLATE_ELEMENTS = ("nav", "footer", "aside", "header")
-BOILERPLATE_MARKERS = r"(?:ad|ads|advert|advertisement|sponsored|banner|promo|cookie|newsletter)"
+BOILERPLATE_MARKERS = r"(?:ad|ads|advert|advertisement|sponsored|banner|promo|cookie|newsletter)(?:[-_][\w-]*)?"
 
 
 def strip_boilerplate(c: Column) -> Column:
@@ -122,7 +124,9 @@ def strip_boilerplate(c: Column) -> Column:
     t = F.coalesce(c, F.lit(""))
     for name in BOILERPLATE_ELEMENTS:
         t = F.regexp_replace(t, rf"(?is)<{name}\b[^>]*>.*?</{name}\s*>", " ")
-    marked = rf"(?is)<(div|section|aside)\b[^>]*\b(?:class|id)\s*=\s*[\"']?[^\"'>]*\b{BOILERPLATE_MARKERS}\b[^>]*>[^<]*(?:<(?!/?\1\b)[^<]*)*</\1\s*>"
+    # A marker is a whole class name. Possessive repeats keep large blocks off the stack.
+    name = rf"(?:class|id)\s*=\s*[\"']?(?:[^\"'>]*\s)?{BOILERPLATE_MARKERS}(?=[\s\"'>])"
+    marked = rf"(?is)<(div|section|aside)\s(?:[^>]*\s)?{name}[^>]*>[^<]*+(?:<(?!/?\1\b)[^<]*+)*+</\1\s*>"
     return F.regexp_replace(t, marked, " ")
 
 

@@ -88,7 +88,7 @@ def cache_merge(spark: SparkSession, root: str, cleared=()) -> DataFrame:
     snapshot = C.cache_merge(table(spark, root, "cache_entries"), cleared)
     path = scratch_path(spark, "cache-snapshot")
     snapshot.write.mode("overwrite").partitionBy("namespace").parquet(path)
-    return spark.read.parquet(path).select(*C.SNAPSHOT_COLUMNS)
+    return spark.read.schema(snapshot.schema).parquet(path).select(*C.SNAPSHOT_COLUMNS)
 
 
 def cache_lookup(spark: SparkSession, root: str) -> DataFrame:

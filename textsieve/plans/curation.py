@@ -34,7 +34,7 @@ class Curated:
 
     cleaned: DataFrame  # every input row with ``text`` and ``passed``
     survivors: DataFrame  # rows left after exact and near dedup, with ``text``
-    dataset: DataFrame  # survivors with ``split``, original columns only
+    dataset: DataFrame  # survivors with ``split``: the original columns, content cleaned
     card: DataFrame  # one row, CARD_SCHEMA
 
 
@@ -74,12 +74,13 @@ def curate(df: DataFrame, metric: str = "ratio", threshold: float | None = None,
     card = spark.createDataFrame(
         [(name, source, int(counts["total"]), int(counts["after_filter"]), sum(sizes), tuple(sizes))], CARD_SCHEMA
     )
-    return Curated(cleaned, split, split.select(*columns, "split"), card)
+    published = [F.col("text").alias(c) if c == content else F.col(c) for c in columns]
+    return Curated(cleaned, split, split.select(*published, "split"), card)
 
 
-def write_outputs(result: Curated, out_dir: str, key: str = "seq") -> None:
-    """Split JSONL folders and the dataset card under ``out_dir``."""
-    write_split_jsonl(result.dataset, os.path.join(out_dir, "splits"), (key,))
+def write_outputs(result: Curated, out_dir: str, key: str = "seq", hidden: tuple[str, ...] = ()) -> None:
+    """Split JSONL folders, without the ``hidden`` columns, and the dataset card under ``out_dir``."""
+    write_split_jsonl(result.dataset, os.path.join(out_dir, "splits"), (key,), hidden=hidden)
     write_card(result.card, os.path.join(out_dir, "dataset_card"))
 
 

@@ -18,9 +18,6 @@ from textsieve.sinks import files
 from textsieve.sources.jsonl import rejected_lines, scan_records
 from textsieve.sources.tables import table
 
-DETAILED_SCHEMA = "url string, title string, content string, score double, source string"
-BASIC_SCHEMA = "url string, title string, content string"
-
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "raw_records")
@@ -77,11 +74,9 @@ def _export_read_back(spark: SparkSession, df: DataFrame, name: str, delimiter:
                       mode: str = "detailed") -> DataFrame:
     path = scratch_path(spark, name)
     projected = P.project(df, mode)
-    schema = DETAILED_SCHEMA if mode == "detailed" else BASIC_SCHEMA
     if not files.write_csv(projected, path, delimiter, bom):
-        return spark.createDataFrame([], schema)
-    back = files.read_csv(spark, path, schema, delimiter)
-    return back
+        return spark.createDataFrame([], projected.schema)
+    return files.read_csv(spark, path, projected.schema, delimiter)
 
 
 def csv_export(spark: SparkSession, root: str, delimiter: str = ",", mode: str = "detailed") -> DataFrame:
@@ -108,14 +103,16 @@ def export_dataset_csv(spark: SparkSession, root: str, mode: str = "detailed", d
     projected = P.project(dataset, mode, keep=("seq", "split"))
     if include_index:
         projected = _splits_with_index(projected)
-    written = files.export_splits_csv(projected.drop("seq"), path, delimiter, bom, include_index)
-    schema = DETAILED_SCHEMA if mode == "detailed" else BASIC_SCHEMA
-    if include_index:
-        schema = "index bigint, " + schema
+    fields = [c for c in projected.columns if c not in ("seq", "split", "index")]
+    if mode == "full":
+        fields.append("seq")
+    indexed = ["index"] if include_index else []
+    written = files.export_splits_csv(projected.select("split", *indexed, *fields), path, delimiter, bom, include_index)
+    schema = projected.select(*indexed, *fields).schema
     parts = [files.read_csv(spark, os.path.join(path, s), schema, delimiter).withColumn("split", F.lit(s))
              for s in written]
     if not parts:
-        return spark.createDataFrame([], "split string, " + schema)
+        return projected.select("split", *indexed, *fields).limit(0)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -135,7 +132,7 @@ def export_dataset_parquet(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "export-parquet")
     files.write_split_parquet(result.dataset, os.path.join(path, "data"))
     files.write_card(result.card, os.path.join(path, "dataset_card"))
-    return spark.read.parquet(os.path.join(path, "data")).select(
+    return spark.read.schema(result.dataset.schema).parquet(os.path.join(path, "data")).select(
         "seq", "url", "title", "content", "score", "scraped_at", "split"
     )
 
@@ -175,5 +172,5 @@ def curate_landed_files(spark: SparkSession, root: str) -> DataFrame:
     records = scan_records(lines)
     keyed = global_rank(records, ["file", "line_no"], rank_col="_order")
     result = curate(keyed, metric="jaccard", key="_order", source="landed_lines")
-    write_outputs(result, run, key="_order")
+    write_outputs(result, run, key="_order", hidden=("_order",))
     return result.dataset.select("file", "line_no", "url", "title", "content", "score", "scraped_at", "split")

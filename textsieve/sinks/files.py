@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from textsieve.operators.ordering import SPLITS
 
@@ -25,19 +26,22 @@ def write_jsonl(df: DataFrame, path: str, order_by: Sequence[str] = ("seq",), mo
 
 
 def write_split_jsonl(df: DataFrame, path: str, order_by: Sequence[str] = ("seq",),
-                      split_col: str = "split") -> None:
+                      split_col: str = "split", hidden: Sequence[str] = ()) -> None:
     """One JSONL folder per split (``split=train`` ...), rows in order inside each.
 
+    Columns in ``hidden`` may give the order but are not written.
+
     A split without rows still gets a folder that reads as zero rows.
     """
     (
         _ordered(df, order_by, first=[split_col])
+        .drop(*hidden)
         .write.mode("overwrite")
         .option("ignoreNullFields", "false")
         .partitionBy(split_col)
         .json(path)
     )
-    _ensure_split_folders(df, path, split_col, "json")
+    _ensure_split_folders(df.drop(*hidden), path, split_col, "json")
 
 
 def _ensure_split_folders(df: DataFrame, path: str, split_col: str, fmt: str) -> None:
@@ -107,7 +111,7 @@ def write_csv(df: DataFrame, path: str, delimiter: str = ",", bom: bool = False,
     return True
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, delimiter: str = ",") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, delimiter: str = ",") -> DataFrame:
     """Read an exported CSV back with a fixed schema; a leading BOM is dropped."""
     opts = csv_options(delimiter)
     # Written empty strings are quoted ("") and nulls are bare; read them back that way.

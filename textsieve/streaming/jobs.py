@@ -87,7 +87,7 @@ def stream_landed_ingest(spark: SparkSession, root: str) -> DataFrame:
     lines = table(spark, root, "landed_lines")
     records_dir, _ = ingest_lines(arrivals_stream(spark, lines, ["file", "line_no"], run), run)
     schema = "file string, line_no bigint, url string, title string, content string, score double, scraped_at string"
-    return spark.read.schema(schema).parquet(records_dir)
+    return spark.read.schema(schema).parquet(records_dir).drop("batch")
 
 
 CSV_STREAM_SCHEMA = (
@@ -119,7 +119,7 @@ def stream_csv_export(spark: SparkSession, root: str) -> DataFrame:
     _run(lines.writeStream.foreachBatch(each), os.path.join(run, "checkpoint"))
     from textsieve.sinks.files import read_csv
 
-    return read_csv(spark, csv_dir, CSV_STREAM_SCHEMA, ",")
+    return read_csv(spark, csv_dir, CSV_STREAM_SCHEMA, ",").drop("batch")
 
 
 # ----------------------------------------------------------------------- cache
