@@ -54,8 +54,7 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Documents as pieces of 1024-token training sequences."""
-    packed = packing.pack_documents(table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"))
-    return packed.drop("ids")
+    return packing.pack_documents(table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), with_ids=False)
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

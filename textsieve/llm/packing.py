@@ -87,7 +87,7 @@ def best_cuts(places: list[int], prices: list[int], length: int) -> list[int]:
     return [places[k] for k in reversed(cuts)]
 
 
-def _packed(path: str, length: int):
+def _packed(path: str, length: int, with_ids: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, ends, begins = load_vocabulary(path)
         sequence = TaskContext.get().partitionId() << 40
@@ -109,7 +109,7 @@ def _packed(path: str, length: int):
             for a, b, i, n in zip(edges[:-1].tolist(), edges[1:].tolist(), owner.tolist(), number.tolist(), strict=True):
                 key, ids, done = open_texts[i]
                 start = a - int(text_ends[i]) + len(ids)
-                rows.append((key, start, b - a, zlib.crc32(ids[start : start + b - a].tobytes()), len(ids), sequence + n, a - cuts[n], ids[start : start + b - a].view(np.int32)))
+                rows.append((key, start, b - a, zlib.crc32(ids[start : start + b - a].tobytes()), len(ids), sequence + n, a - cuts[n], *([ids[start : start + b - a].view(np.int32)] if with_ids else [])))
             sequence += len(cuts) - 1
             through = int(np.searchsorted(text_ends, cuts[-1], "right"))
             rest = open_texts[through:]
@@ -117,7 +117,7 @@ def _packed(path: str, length: int):
                 key, ids, _ = rest[0]
                 rest[0] = (key, ids, cuts[-1] - int(text_ends[through]) + len(ids))
             open_texts = rest
-            return pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"])
+            return pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"][: None if with_ids else -1])
 
         for batch in batches:
             for at, texts in hashing.slices(batch["text"]):
@@ -131,16 +131,18 @@ def _packed(path: str, length: int):
     return run
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 1024) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 1024, with_ids: bool = True) -> DataFrame:
     """Lay the tokens of docs (doc_id, text) into sequences of at most `length` tokens.
 
     Returns a row per piece of a document: doc_id, start (its document's tokens before it), length,
     ids_crc32 (of the ids as little-endian 32-bit integers), doc_tokens, sequence_id, offset (its
-    place in the sequence) and ids. A document is its ids followed by id 0; a null or empty text is
+    place in the sequence) and, unless with_ids is false, ids. A document is its ids followed by id 0; a null or empty text is
     that id alone. Each task packs its own documents in their order and pads only its last sequence
     by chance, the others by the choice of cuts. tokenizer_file must be readable on every executor.
     """
     schema = docs.select("doc_id").schema
     for name in ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"):
         schema = schema.add(name, "long")
-    return docs.select("doc_id", hashing.utf8("text")).mapInPandas(_packed(tokenizer_file, length), schema.add("ids", ArrayType(IntegerType())))
+    if with_ids:
+        schema = schema.add("ids", ArrayType(IntegerType()))
+    return docs.select("doc_id", hashing.utf8("text")).mapInPandas(_packed(tokenizer_file, length, with_ids), schema)
