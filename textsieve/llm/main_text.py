@@ -100,22 +100,29 @@ def blocks_of(html: str) -> tuple[list[str], bool]:
     return (marked, True) if marked else ([text for text, _ in parser.blocks], False)
 
 
-def _parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for at, run in hashing.slices(batch["html"]):
-            pages = [blocks_of(x.decode("utf-8", "replace")) for x in run]
-            yield batch.iloc[at : at + len(run)].drop(columns="html").assign(blocks=[b for b, _ in pages], marked=[m for _, m in pages])
+def _suffix_heads(pages: list[list[str]]) -> list[np.ndarray]:
+    """For each page, a hash of the first words of the suffix that begins with each of its blocks."""
+    end_of_page = "\0 " * SHARED_WORDS
+    texts = [b.encode() for blocks in pages for b in [*blocks, end_of_page]]
+    words = hashing.words_of(texts)
+    hashes = np.concatenate((words.hashes, np.zeros(SHARED_WORDS, np.uint64)))
+    heads = hashing.window_hashes(hashes, SHARED_WORDS)[words.first[:-1]].view(np.int64)
+    ends = np.cumsum([len(blocks) + 1 for blocks in pages])
+    return [heads[end - len(blocks) - 1 : end - 1] for blocks, end in zip(pages, ends, strict=True)]
 
 
-def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each block, a hash of the first words of the suffix that begins with it."""
-    for batch in batches:
-        rows = []
-        for key, host, marked, blocks in zip(batch["key"], batch["host"], batch["marked"], batch["blocks"], strict=True):
-            words = hashing.words_of([b.encode() for b in blocks])
-            heads = hashing.window_hashes(np.concatenate((words.hashes, np.zeros(SHARED_WORDS, np.uint64))), SHARED_WORDS)
-            rows += [(key, host, marked, i, h) for i, h in enumerate(heads[words.first[:-1]].view(np.int64).tolist())]
-        yield pd.DataFrame(rows, columns=["key", "host", "marked", "n", "head"])
+def _parsed(with_text: bool):
+    """Blocks of each page, or the heads of its suffixes."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at, part in hashing.slices(batch["html"]):
+                pages = [blocks_of(x.decode("utf-8", "replace")) for x in part]
+                blocks = [b for b, _ in pages]
+                told = {"blocks": blocks} if with_text else {"marked": [m for _, m in pages], "heads": _suffix_heads(blocks)}
+                yield batch.iloc[at : at + len(part)].drop(columns="html").assign(**told)
+
+    return run
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -127,11 +134,11 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     keyed = pages.select("page_id", "url", F.xxhash64("page_id", "url", "html").alias("key"), hashing.utf8("html"))
     ids = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in keyed.drop("html").schema)
-    parsed = keyed.mapInPandas(_parsed, f"{ids}, blocks array<string>, marked boolean")
+    parsed = keyed.mapInPandas(_parsed(True), f"{ids}, blocks array<string>")
 
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit(""))).alias("host")
-    suffixes = parsed.select("key", host, "marked", "blocks").mapInPandas(_suffixes, "key long, host string, marked boolean, n int, head long")
-    suffixes = materialize(suffixes)
+    headed = keyed.select("key", host, "html").mapInPandas(_parsed(False), "key long, host string, marked boolean, heads array<long>")
+    suffixes = materialize(headed.select("key", "host", "marked", F.posexplode("heads").alias("n", "head")))
     neighbours = suffixes.groupBy("host", "head").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
     repeated = (
         suffixes.where("not marked").join(neighbours, ["host", "head"])
