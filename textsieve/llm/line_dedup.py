@@ -13,6 +13,7 @@ left to whole-document deduplication.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -76,32 +77,63 @@ def _probe_keys(edits: int) -> Column:
     return F.array_distinct(F.array_compact(F.array(*keys)))
 
 
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with `value` computed once however often `use` mentions it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _without_common_start(pair: Column) -> Column:
+    """The two texts of a struct (a, b) from the first letter in which they differ, each reversed."""
+    a, b = pair["a"], pair["b"]
+    steps = F.sequence(F.ceil(F.log2(F.length(a) + F.length(b) + 1)).cast("int"), F.lit(0), F.lit(-1))
+
+    def longer(common: Column, power: Column) -> Column:
+        tried = common + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.left(a, tried) == F.left(b, tried), tried).otherwise(common)
+
+    rest = F.aggregate(steps, F.lit(0), longer)
+    return _bind(rest, lambda n: F.struct(*[F.reverse(F.substr(x, n + 1)).alias(name) for x, name in ((a, "a"), (b, "b"))]))
+
+
 def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether the letters of `b` become those of `a` by at most `edits` insertions, deletions and replacements.
+    """Whether text `b` becomes text `a` by at most `edits` insertions, deletions and replacements.
 
-    a and b are arrays of letters. After j letters of b, bit d + edits of state e is set if at most e
-    edits lead from them to the first j + d letters of a. Only these 2 * edits + 1 diagonals matter.
+    Only what lies between the common start and the common end is compared, letter by letter. After j
+    letters of b, bit d + edits of state e is set if at most e edits lead from them to the first j + d
+    letters of a. Only these 2 * edits + 1 diagonals matter; once all bits are gone, the rest is skipped.
     """
     mask = (1 << (2 * edits + 1)) - 1
     begin = [F.lit(0).alias("j")] + [F.lit(((1 << (e + 1)) - 1) << edits & mask).alias(f"r{e}") for e in range(edits + 1)]
 
-    def step(state: Column, letter: Column) -> Column:
-        equal = [F.when(F.get(a, state["j"] + d - edits) == letter, 1 << d).otherwise(0) for d in range(2 * edits + 1)]
-        same = reduce(Column.bitwiseOR, equal)
-        after: list[Column] = []
-        for e in range(edits + 1):
-            now = state[f"r{e}"].bitwiseAND(same)
-            if e:
-                fewer = state[f"r{e - 1}"]  # replace the letter, or leave it out
-                now = now.bitwiseOR(fewer).bitwiseOR(F.shiftright(fewer, 1))
-                now = now.bitwiseOR(F.shiftleft(after[-1], 1)).bitwiseAND(F.lit(mask))  # put in a letter of a
-            after.append(now)
-        return F.struct((state["j"] + 1).alias("j"), *[x.alias(f"r{e}") for e, x in enumerate(after)])
-
-    longer = F.size(a) - F.size(b)
-    last = F.aggregate(b, F.struct(*begin), step, lambda state: state[f"r{edits}"])
-    ends = [(longer == d - edits) & (last.bitwiseAND(F.lit(1 << d)) != 0) for d in range(2 * edits + 1)]
-    return reduce(Column.__or__, ends)
+    def compare(letters: Column) -> Column:
+        a, b = letters["a"], letters["b"]
+
+        def step(state: Column, letter: Column) -> Column:
+            equal = [F.when(F.get(a, state["j"] + d - edits) == letter, 1 << d).otherwise(0) for d in range(2 * edits + 1)]
+
+            def move(same: Column) -> Column:
+                after: list[Column] = []
+                for e in range(edits + 1):
+                    now = state[f"r{e}"].bitwiseAND(same)
+                    if e:
+                        fewer = state[f"r{e - 1}"]  # replace the letter, or leave it out
+                        now = now.bitwiseOR(fewer).bitwiseOR(F.shiftright(fewer, 1))
+                        now = now.bitwiseOR(F.shiftleft(after[-1], 1)).bitwiseAND(F.lit(mask))  # put in a letter of a
+                    after.append(now)
+                return F.struct((state["j"] + 1).alias("j"), *[x.alias(f"r{e}") for e, x in enumerate(after)])
+
+            return F.when(state[f"r{edits}"] == 0, state).otherwise(_bind(reduce(Column.bitwiseOR, equal), move))
+
+        longer = F.size(a) - F.size(b)
+        last = F.aggregate(b, F.struct(*begin), step, lambda state: state[f"r{edits}"])
+        return (F.abs(longer) <= edits) & (last.bitwiseAND(F.call_function("shiftleft", F.lit(1), longer + edits)) != 0)
+
+    def split(pair: Column) -> Column:
+        # An empty text would split into one empty letter.
+        return F.struct(*[F.filter(F.split(pair[x], ""), lambda letter: letter != "").alias(x) for x in ("a", "b")])
+
+    trimmed = _bind(F.struct(a.alias("a"), b.alias("b")), _without_common_start)
+    return _bind(_bind(_bind(trimmed, _without_common_start), split), compare)
 
 
 def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
@@ -113,16 +145,18 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     )
     index = told.select(F.explode("own").alias("segment"), F.col("line_id").alias("a"), F.col("counts").alias("counts_a"))
     probes = told.select(F.explode("looked_up").alias("segment"), F.col("line_id").alias("b"), F.col("counts").alias("counts_b"))
-    close = _count_distance(F.col("counts_a"), F.col("counts_b")) <= 2 * edits
+    # The lowest bit of a count tells odd from even: a cheap test that few pairs pass to the full one.
+    odd = F.col("counts_a").bitwiseXOR(F.col("counts_b")).bitwiseAND(F.lit(0x1111111111111111))
+    close = (F.bit_count(odd) <= 2 * edits) & (_count_distance(F.col("counts_a"), F.col("counts_b")) <= 2 * edits)
     pairs = index.join(probes, (index["segment"] == probes["segment"]) & (F.col("a") != F.col("b")) & close)
     pairs = materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
     wanted = materialize(pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct())
-    letters = lines.join(broadcast_if_small(wanted), "line_id").dropDuplicates(["line_id"]).select("line_id", F.split("line", "").alias("letters"))
+    texts = lines.join(broadcast_if_small(wanted), "line_id").dropDuplicates(["line_id"])
     return (
-        pairs.join(letters.select(F.col("line_id").alias("a"), F.col("letters").alias("letters_a")), "a")
-        .join(letters.select(F.col("line_id").alias("b"), F.col("letters").alias("letters_b")), "b")
-        .where(within_edits(F.col("letters_a"), F.col("letters_b"), edits))
+        pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a")), "a")
+        .join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("line_b")), "b")
+        .where(within_edits(F.col("line_a"), F.col("line_b"), edits))
         .select("a", "b")
     )
 
