@@ -139,7 +139,7 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
 def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     """Pairs (a, b) of ids of lines within `edits` edits, from rows (line_id, line) that may repeat."""
     long_lines = lines.withColumn("length", F.length("line")).where(F.col("length") >= LEAST_LENGTH)
-    told = (
+    told = materialize(
         long_lines.select("line_id", _letter_counts("line").alias("counts"), _index_keys(edits).alias("own"), _probe_keys(edits).alias("looked_up"))
         .dropDuplicates(["line_id"])
     )
