@@ -258,6 +258,14 @@ def test_similar_lines_equal_all_pairs(spark, edits):
     assert {tuple(r) for r in got.collect()} == expected
 
 
+def test_within_edits_of_short_and_empty_texts(spark):
+    rng = random.Random(6)
+    texts = ["", *("".join(rng.choice("aé😀") for _ in range(rng.randint(1, 7))) for _ in range(30))]
+    pairs = spark.createDataFrame([(a, b) for a in texts for b in texts], "a string, b string")
+    for r in pairs.withColumn("close", line_dedup.within_edits(pairs.a, pairs.b, 2)).collect():
+        assert r.close == (edit_distance(r.a, r.b) <= 2), r
+
+
 def test_boilerplate_lines_go_and_copied_documents_stay(spark, docs, empty):
     notice = "This text may be copied under licence number {}"
     told = [(i, f"Story {i} begins\n{notice.format(i)}\n\nand ends with {i * 7}", i) for i in range(5)]
