@@ -24,15 +24,76 @@ def _rows(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.select(*cols).collect())
 
 
-def test_stream_budget_equals_batch_admission(spark, root):
-    stream = {r.entry_id: r for r in streaming.stream_budget(spark, root).collect()}
-    batch = {r.entry_id: r for r in accounting.budget_admission(spark, root).collect()}
-    assert set(stream) == set(batch)
-    on_time = [e for e, r in stream.items() if r.status != "late"]
-    assert on_time
-    for e in on_time:
-        assert stream[e].status == batch[e].status, e
-        assert stream[e].admitted_usd == pytest.approx(batch[e].admitted_usd, abs=1e-9), e
+def _made_up_ledger():
+    # Made-up calls over eight busy days: stamps up to ten days late, copies far from their first row.
+    import datetime as dt
+    import random
+
+    rng = random.Random(5)
+    rows = []
+    for entry in range(1, 801):
+        at = dt.datetime(2026, 3, 1) + dt.timedelta(minutes=14 * entry)
+        if entry % 23 == 0:
+            at -= dt.timedelta(days=rng.choice([1, 2, 10]))
+        service = rng.choice(["analysis"] * 8 + ["search", "translate"])
+        rows.append((entry, at, service, "m", rng.choice([1, 900, 9_000, 20_000, 49_999, 50_001]), 0))
+    return rows
+
+
+def _admit_one_by_one(rows):
+    import datetime as dt
+
+    spent, latest, out = defaultdict(int), None, {}
+    for entry, at, service, _, tokens, _ in sorted(set(rows)):
+        if service not in ("analysis", "search"):
+            continue
+        cost = 0 if service == "search" else tokens * 10_000
+        end = dt.datetime.combine(at.date(), dt.time()) + dt.timedelta(days=1)
+        if latest is not None and latest - dt.timedelta(days=1) >= end:
+            out[entry] = ("late", None)
+        elif cost > 500_000_000:
+            out[entry] = ("over_cap", spent[at.date()])
+        elif spent[at.date()] + cost <= 10_000_000_000:
+            spent[at.date()] += cost
+            out[entry] = ("admitted", spent[at.date()])
+        else:
+            out[entry] = ("over_budget", spent[at.date()])
+        latest = at if latest is None else max(at, latest)
+    return {e: (s, spent[rows[e - 1][1].date()] if n is None else n) for e, (s, n) in out.items()}
+
+
+def _write_arrivals(spark, rows, folder, first, files):
+    schema = "entry_id long, ts timestamp_ntz, service string, model string, input_tokens long, output_tokens long"
+    size = -(-len(rows) // files)
+    for i in range(files):
+        part = rows[i * size:(i + 1) * size] + (rows[i * size - 3:i * size] if i else [])
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(os.path.join(folder, f"arrival={first + i:05d}"))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(folder)
+
+
+@pytest.mark.parametrize("files", [1, 4])
+def test_ledger_streams_do_not_depend_on_files_and_resume(spark, tmp_path, files):
+    rows = _made_up_ledger()
+    prices = spark.createDataFrame(
+        [("m", "primary", 0.01, 0.03), ("n", "fallback", 0.01, 0.03)],
+        "model string, role string, in_usd_per_1k double, out_usd_per_1k double",
+    )
+    incoming, half = str(tmp_path / "incoming"), len(rows) // 2
+    for first, part in ((0, rows[:half]), (files, rows[half - 5:])):  # the second start sees five rows again
+        calls = _write_arrivals(spark, part, incoming, first, files)
+        decisions = streaming.track_budget(calls, prices, str(tmp_path / "budget"))
+        totals = streaming.track_spend(calls, prices, str(tmp_path / "spend"))
+    want = _admit_one_by_one(rows)
+    found = streaming.read_decisions(spark, decisions).collect()
+    assert len(found) == len(want)
+    assert {r.entry_id: (r.status, round(r.admitted_usd * K.NANO)) for r in found} == want
+    assert {s for s, _ in want.values()} == {"late", "over_cap", "admitted", "over_budget"}
+    spend = defaultdict(lambda: [0, 0])
+    for _, at, service, _, tokens, _ in rows:
+        if service != "translate":
+            spend[at.date(), service][0] += 1
+            spend[at.date(), service][1] += 0 if service == "search" else tokens * 10_000
+    assert {(r.day, r.service): [r.calls, round(r.total_usd * K.NANO)] for r in streaming.read_spend(spark, totals).collect()} == spend
 
 
 def test_stream_cache_merge_equals_batch_merge(spark, root):

@@ -10,18 +10,16 @@ restart overwrites its own output instead of adding to it.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from textsieve.functions.urls import url_source
 from textsieve.operators import cache as C
 from textsieve.operators import costs as K
+from textsieve.operators.ordering import running_aggregate
 from textsieve.session import materialize, scratch_path
 from textsieve.sources.jsonl import RECORD_COLUMNS, classify_lines
 from textsieve.sources.tables import table
@@ -164,114 +162,133 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-# ---------------------------------------------------------------------- budget
+# ------------------------------------------------------------------- the ledger
+#
+# Both jobs keep their state as small tables, one version per micro-batch: a batch reads what the
+# one before it left and writes its own version, so a batch that runs again after a restart starts
+# from the same state and replaces its own output. The ledger arrives in entry order; a row whose
+# entry_id is not above the last one seen is a copy, however late it comes.
 
+PROGRESS = "last_entry bigint, latest timestamp"
+OPEN_DAYS = "day date, spent_nano bigint"
 BUDGET_OUTPUT = "entry_id long, day date, cost_usd double, status string, admitted_usd double"
-BUDGET_STATE = "admitted_nano long"
 LATENESS_DAYS = 1
-# Spark drops rows behind its watermark before a state function sees them. The
-# stream therefore runs with a watermark this many days behind, so that no row
-# is dropped, and the one-day lateness rule is applied inside the function.
-HORIZON_DAYS = 1000
-_DAY_MS = 86_400_000
 
 
-def _day_end_ms(day: dt.date) -> int:
-    end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
-    return int(end.timestamp() * 1000)
+def _left_by_previous(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
+    """The state after the micro-batch before this one; empty for the first."""
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(_batch_dir(root, batch_id - 1))
 
 
-def budget_tracker(cap_usd: float = K.DEFAULT_CAP_USD, budget_usd: float = K.DEFAULT_BUDGET_USD):
-    """The per-day state function: one integer of admitted spend per open day.
+def _new_entries(batch: DataFrame, last_entry: int | None) -> DataFrame:
+    fresh = batch if last_entry is None else batch.filter(F.col("entry_id") > F.lit(last_entry))
+    return K.dedup_ledger(fresh)
 
-    A day is closed once the one-day watermark passes its end; its state is
-    freed by an event-time timeout, and rows that arrive afterwards are marked
-    late and never reopen it.
+
+def track_budget(calls: DataFrame, prices: DataFrame, run: str) -> str:
+    """Admit streamed ledger calls under the daily budget; returns the folder of decisions.
+
+    A day closes once a call arrives that is stamped a day or more after its end. Calls of a closed
+    day that come later are ``late`` and change nothing. Which calls are late depends on their order
+    alone, not on how the stream is cut into batches. Closed days leave the state.
     """
-    cap, budget = K.usd_to_nano(cap_usd), K.usd_to_nano(budget_usd)
-    shift = (HORIZON_DAYS - LATENESS_DAYS) * _DAY_MS
-
-    def admit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        day = key[0]
-        watermark = state.getCurrentWatermarkMs() + shift
-        closed = watermark >= _day_end_ms(day)
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("entry_id").sort_values("entry_id")
-        admitted = state.get[0] if state.exists else 0
-        statuses, spent = [], []
-        for cost in rows["cost_nano"].astype("int64"):
-            if closed:
-                statuses.append("late")
-            elif cost > cap:
-                statuses.append("over_cap")
-            elif admitted + int(cost) <= budget:
-                admitted += int(cost)
-                statuses.append("admitted")
-            else:
-                statuses.append("over_budget")
-            spent.append(admitted / K.NANO)
-        if closed:
-            if state.exists:
-                state.remove()
-        else:
-            state.update((admitted,))
-            state.setTimeoutTimestamp(_day_end_ms(day) + shift)
-        yield pd.DataFrame({
-            "entry_id": rows["entry_id"].astype("int64"), "day": [day] * len(rows),
-            "cost_usd": rows["cost_nano"].astype("int64") / K.NANO, "status": statuses, "admitted_usd": spent,
-        })
+    decisions, days_dir, progress_dir = (os.path.join(run, d) for d in ("decisions", "open-days", "progress"))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        progress = _left_by_previous(spark, progress_dir, batch_id, PROGRESS)
+        open_days = _left_by_previous(spark, days_dir, batch_id, OPEN_DAYS)
+        before = progress.first()
+        last_entry, latest = (before.last_entry, before.latest) if before else (None, None)
+        priced = K.billed_only(K.with_cost(_new_entries(batch, last_entry), prices)).withColumn(
+            "_at", F.col("ts").cast("timestamp")
+        )
+        ordered = running_aggregate(
+            priced.withColumn("_us", F.unix_micros("_at")), ["entry_id"], "_us", "_seen", "max", inclusive=False
+        )
+        seen = F.greatest(F.timestamp_micros("_seen"), F.lit(latest).cast("timestamp"))
+        closed = F.date_add(F.to_date("_at"), 1 + LATENESS_DAYS).cast("timestamp") <= seen
+        judged = materialize(ordered.withColumn("_late", F.coalesce(closed, F.lit(False))))
+        admission = materialize(K.budget_admission(judged.filter("not _late"), ts="_at", spent=open_days))
+        late = judged.filter("_late").select(
+            "entry_id", F.to_date("_at").alias("day"), "cost_usd", F.lit("late").alias("status"),
+            F.lit(None).cast("double").alias("admitted_usd"),
+        )
+        admission.select(late.columns).unionByName(late).write.mode("overwrite").parquet(_batch_dir(decisions, batch_id))
+        seen_now = batch.select(F.col("entry_id").alias("last_entry"), F.lit(None).cast("timestamp").alias("latest"))
+        stamps = judged.select(F.lit(None).cast("long").alias("last_entry"), F.col("_at").alias("latest"))
+        now = materialize(progress.unionByName(seen_now).unionByName(stamps).agg(
+            F.max("last_entry").alias("last_entry"), F.max("latest").alias("latest")
+        ))
+        reached = now.first().latest
+        spent = open_days.unionByName(admission.select("day", F.col("admitted_nano").alias("spent_nano")))
+        still_open = F.date_add("day", 1 + LATENESS_DAYS).cast("timestamp") > F.lit(reached).cast("timestamp")
+        spent.groupBy("day").agg(F.max("spent_nano").alias("spent_nano")).filter(still_open).write.mode(
+            "overwrite"
+        ).parquet(_batch_dir(days_dir, batch_id))
+        now.write.mode("overwrite").parquet(_batch_dir(progress_dir, batch_id))
 
-    return admit
+    _run(calls.writeStream.foreachBatch(each), os.path.join(run, "checkpoint"))
+    return decisions
+
+
+def read_decisions(spark: SparkSession, decisions: str) -> DataFrame:
+    """All decisions of the budget tracker; late calls show what their day had admitted when it closed."""
+    rows = spark.read.schema(BUDGET_OUTPUT).parquet(decisions).drop("batch")
+    totals = rows.groupBy("day").agg(F.coalesce(F.max("admitted_usd"), F.lit(0.0)).alias("_total"))
+    return rows.join(totals, "day").select(
+        "entry_id", "day", "cost_usd", "status", F.coalesce("admitted_usd", "_total").alias("admitted_usd")
+    )
 
 
 def stream_budget(spark: SparkSession, root: str) -> DataFrame:
     """The budget tracker over the ledger read as a stream in entry order."""
     run = scratch_path(spark, "stream-budget")
-    ledger = table(spark, root, "api_ledger")
-    prices = table(spark, root, "price_list")
-    calls = arrivals_stream(spark, ledger, ["entry_id"], run)
-    priced = K.billed_only(K.with_cost(calls, prices)).withColumn("_event", F.col("ts").cast("timestamp"))
-    tracked = (
-        priced.withWatermark("_event", f"{HORIZON_DAYS} days")
-        .withColumn("day", F.to_date("_event"))
-        .select("day", "entry_id", "cost_nano", "_event")
-        .groupBy("day")
-        .applyInPandasWithState(
-            budget_tracker(), BUDGET_OUTPUT, BUDGET_STATE, "append", GroupStateTimeout.EventTimeTimeout
-        )
-    )
-    out = os.path.join(run, "admission")
-    _run(tracked.writeStream.outputMode("append").format("parquet").option("path", out),
-         os.path.join(run, "checkpoint"))
-    return spark.read.schema(BUDGET_OUTPUT).parquet(out)
+    calls = arrivals_stream(spark, table(spark, root, "api_ledger"), ["entry_id"], run)
+    return read_decisions(spark, track_budget(calls, table(spark, root, "price_list"), run))
 
 
-# ---------------------------------------------------------------- spend totals
+SPEND_STATE = "day date, service string, calls bigint, nano bigint"
 
-SPEND_SCHEMA = "day date, service string, calls bigint, total_usd double"
-DEDUP_HORIZON = "3 days"
+
+def track_spend(calls: DataFrame, prices: DataFrame, run: str) -> str:
+    """Add streamed ledger calls to the totals of their day and service, however late they come;
+    returns the folder that holds one version of the totals per micro-batch."""
+    totals_dir, progress_dir = os.path.join(run, "totals"), os.path.join(run, "progress")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        progress = _left_by_previous(spark, progress_dir, batch_id, "last_entry bigint")
+        before = progress.first()
+        fresh = _new_entries(batch, before.last_entry if before else None)
+        added = K.billed_only(K.with_cost(fresh, prices)).select(
+            K.utc_day(F.col("ts")).alias("day"), "service", F.lit(1).cast("long").alias("calls"), F.col("cost_nano").alias("nano")
+        )
+        _left_by_previous(spark, totals_dir, batch_id, SPEND_STATE).unionByName(added).groupBy("day", "service").agg(
+            F.sum("calls").alias("calls"), F.sum("nano").alias("nano")
+        ).write.mode("overwrite").parquet(_batch_dir(totals_dir, batch_id))
+        progress.unionByName(batch.select(F.col("entry_id").alias("last_entry"))).agg(
+            F.max("last_entry").alias("last_entry")
+        ).write.mode("overwrite").parquet(_batch_dir(progress_dir, batch_id))
+
+    _run(calls.writeStream.foreachBatch(each), os.path.join(run, "checkpoint"))
+    return totals_dir
+
+
+def read_spend(spark: SparkSession, totals_dir: str) -> DataFrame:
+    """The latest version of the running totals."""
+    versions = sorted(_list_dirs(spark, totals_dir))
+    state = (
+        spark.read.schema(SPEND_STATE).parquet(os.path.join(totals_dir, versions[-1]))
+        if versions else spark.createDataFrame([], SPEND_STATE)
+    )
+    return state.select("day", "service", "calls", (F.col("nano") / F.lit(float(K.NANO))).alias("total_usd"))
 
 
 def stream_spend_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running calls and spend per UTC day and service; late rows count in their own day."""
     run = scratch_path(spark, "stream-spend")
     calls = arrivals_stream(spark, table(spark, root, "api_ledger"), ["entry_id"], run)
-    priced = K.billed_only(K.with_cost(calls, table(spark, root, "price_list")))
-    unique = priced.withColumn("_event", F.col("ts").cast("timestamp")).withWatermark(
-        "_event", DEDUP_HORIZON
-    ).dropDuplicatesWithinWatermark(["entry_id"])
-    totals = unique.groupBy(F.to_date("_event").alias("day"), "service").agg(
-        F.count(F.lit(1)).alias("calls"), F.sum("cost_nano").alias("_nano")
-    ).select("day", "service", "calls", (F.col("_nano") / F.lit(float(K.NANO))).alias("total_usd"))
-    target = os.path.join(run, "totals")
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(target, batch_id))
-
-    _run(totals.writeStream.outputMode("complete").foreachBatch(each), os.path.join(run, "checkpoint"))
-    final = sorted(_list_dirs(spark, target))
-    if not final:
-        return spark.createDataFrame([], SPEND_SCHEMA)
-    return spark.read.schema(SPEND_SCHEMA).parquet(os.path.join(target, final[-1]))
+    return read_spend(spark, track_spend(calls, table(spark, root, "price_list"), run))
