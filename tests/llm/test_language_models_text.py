@@ -277,6 +277,26 @@ def test_boilerplate_lines_go_and_copied_documents_stay(spark, docs, empty):
     assert line_dedup.remove_boilerplate_lines(docs).count() == docs.count() and line_dedup.remove_boilerplate_lines(empty).count() == 0
 
 
+def shortened(spark, told):
+    rows = line_dedup.remove_boilerplate_lines(spark.createDataFrame(told, "doc_id long, text string")).collect()
+    return {r.doc_id: r.text for r in rows}
+
+
+def test_notices_of_two_lines_and_between_blank_lines_go(spark):
+    told = [(i, f"Story {i}\nAll rights are reserved\nAsk before you copy this\nends {i * 7}") for i in range(5)]
+    told += [(10 + i, f"Tale {i}\n\nSubscribe to our weekly letter\n\nstops {i * 7}") for i in range(5)]
+    got = shortened(spark, told)
+    assert got[0] == told[0][1] and got[10] == told[5][1]
+    assert [got[i] for i in range(1, 5)] == [f"Story {i}\nends {i * 7}" for i in range(1, 5)]
+    assert [got[i] for i in range(11, 15)] == [f"Tale {i}\n\n\nstops {i * 7}" for i in range(1, 5)]
+
+
+def test_altered_copies_keep_their_lines(spark):
+    lines = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(9)]
+    told = [(i, "\n".join([*lines[: i % 9], hashlib.sha256(f"new {i}".encode()).hexdigest(), *lines[i % 9 + 1 :]])) for i in range(36)]
+    assert shortened(spark, told) == dict(told)
+
+
 def test_archives_give_back_every_payload(spark):
     tricky = "<p>a</p>\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n" * 5
     told = [(1, "http://b.a/", tricky), (2, "http://b.a/", tricky + "\r\n"), (3, None, None), (4, "x", tricky), (5, "http://www.b.a/\nc", ""), (6, "u", "é\r\n\r" * 50)]

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textsieve.llm.components import connected_components
@@ -161,37 +161,65 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     )
 
 
+def _with_company(places: DataFrame) -> DataFrame:
+    """The frequent lines (those with a number of places) with the lines next to them and next to their block.
+
+    own_text tells whether the document has enough lines of its own not to be an altered copy: more
+    than a third of its lines, or more than half of its letters.
+    """
+    document = Window.partitionBy("key")
+    rare = F.when(F.col("places").isNull(), F.col("line_id"))
+    found = places
+    for side, order in (("before", F.col("n")), ("behind", F.col("n").desc())):
+        passed = document.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        found = found.withColumn(f"next_{side}", F.lag("line_id").over(document.orderBy(order))).withColumn(f"block_{side}", F.last(rare, True).over(passed))
+    own_lines, own_letters = F.count(rare).over(document), F.sum(F.when(rare.isNotNull(), F.col("size")).otherwise(0)).over(document)
+    found = found.withColumn("own_text", (3 * own_lines > F.count("*").over(document)) | (2 * own_letters > F.sum("size").over(document)))
+    sides = [F.coalesce(f"{x}_{a}", f"{x}_{b}", F.lit(0)).alias(f"{x}_{a}") for x in ("next", "block") for a, b in (("before", "behind"), ("behind", "before"))]
+    return found.where("places is not null").select("key", "doc_id", "n", "kind", "own_text", *sides)
+
+
+def _in_new_company(places: DataFrame, least_documents: int) -> DataFrame:
+    """Kinds whose lines, or whose blocks, stand between ever new lines, with the first place of each."""
+
+    def mostly_new(x: str) -> Column:
+        return 3 * F.least(F.count_distinct(f"{x}_before"), F.count_distinct(f"{x}_behind")) > 2 * F.count("*")
+
+    lines = places.groupBy("kind").agg(F.min(F.struct("doc_id", "n")).alias("first"), mostly_new("next").alias("new_lines"))
+    blocks = places.where("own_text").groupBy("kind").agg((mostly_new("block") & (F.count_distinct("key") >= least_documents)).alias("new_blocks"))
+    return lines.join(blocks, "kind", "left").where("new_lines or new_blocks").select("kind", "first")
+
+
 def remove_boilerplate_lines(docs: DataFrame, edits: int = 2, least_documents: int = 3) -> DataFrame:
     """Drop lines that stand in many documents in ever new company, but for the first of each kind.
 
     docs has doc_id and text. Lines, cut at line feeds, are of one kind if they are equal or linked by
-    steps of at most `edits` edits. A kind goes if it has at least `least_documents` places and more
-    than two thirds of them differ in the line before, and as many in the line behind; at either
-    end of a text the other neighbour counts for the missing one. The place with the smallest
-    (doc_id, line number) stays. Blank lines stay. Returns all columns of docs with the shortened
-    text, and n_lines and n_removed. A null text stays null and has no lines.
+    steps of at most `edits` edits. A kind with at least `least_documents` places is frequent. It goes
+    if more than two thirds of its places differ in the line before, and as many in the line behind.
+    Blank lines are no company. Nor are adjacent frequent lines, so that a notice of several lines is
+    judged as one; but documents that consist mostly of frequent lines may be altered copies, and
+    don't count for that. At either end of a text the other neighbour counts for the missing one. The
+    place with the smallest (doc_id, line number) stays. Blank lines stay. Returns all columns of docs
+    with the shortened text, and n_lines and n_removed. A null text stays null and has no lines.
     """
     rest = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     keyed = docs.select(F.struct(*rest).alias("row"), F.split("text", "\n").alias("lines"), F.xxhash64("doc_id", "text").alias("key"))
     lines = keyed.select(F.explode("lines").alias("line")).where("trim(line) <> ''").select(F.xxhash64("line").alias("line_id"), "line")
     kinds = connected_components(similar_lines(lines, edits))
 
-    hashed = keyed.select("key", F.col("row.doc_id").alias("doc_id"), F.transform("lines", lambda x: F.when(F.trim(x) != "", F.xxhash64(x))).alias("ids"))
-    before, behind = F.get("ids", F.col("n") - 1), F.get("ids", F.col("n") + 1)
+    line = F.struct(F.xxhash64("line").alias("line_id"), F.octet_length("line").alias("size"))
     places = (
-        hashed.select("key", "doc_id", "ids", F.posexplode("ids").alias("n", "line_id"))
-        .where("line_id is not null")
-        .select("key", "doc_id", "n", "line_id", F.coalesce(before, behind, F.lit(0)).alias("before"), F.coalesce(behind, before, F.lit(0)).alias("behind"))
+        keyed.select("key", F.col("row.doc_id").alias("doc_id"), F.posexplode("lines").alias("n", "line"))
+        .where("trim(line) <> ''")
+        .select("key", "doc_id", "n", line.alias("line")).select("key", "doc_id", "n", "line.*")
         .join(broadcast_if_small(kinds.withColumnRenamed("node", "line_id")), "line_id", "left")
         .withColumn("kind", F.coalesce("component", "line_id"))
-        .drop("component", "line_id")
+        .drop("component")
     )
+    places = materialize(places)
     frequent = materialize(places.groupBy("kind").agg(F.count("*").alias("places")).where(F.col("places") >= least_documents))
-    places = materialize(places.join(broadcast_if_small(frequent), "kind"))
-    company = places.groupBy("kind").agg(
-        F.first("places").alias("places"), F.count_distinct("before").alias("before"), F.count_distinct("behind").alias("behind"), F.min(F.struct("doc_id", "n")).alias("first")
-    )
-    boilerplate = materialize(company.where("3 * least(before, behind) > 2 * places").select("kind", "first"))
+    places = materialize(_with_company(places.join(broadcast_if_small(frequent), "kind", "left")))
+    boilerplate = materialize(_in_new_company(places, least_documents))
     removed = materialize(
         places.join(broadcast_if_small(boilerplate), "kind")
         .where(~F.struct("doc_id", "n").eqNullSafe(F.col("first")))
