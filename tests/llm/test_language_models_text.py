@@ -297,6 +297,16 @@ def test_altered_copies_keep_their_lines(spark):
     assert shortened(spark, told) == dict(told)
 
 
+def test_copies_of_a_document_do_not_shield_a_notice(spark):
+    notice = "Printed with kind permission"
+    told = [(i, f"Story {i}\n{notice}\nends {i * 7}") for i in range(10, 16)]
+    told += [(i, f"Copied tale\n{notice}\nand its end") for i in [*range(5), *range(20, 60)]]
+    got = shortened(spark, told)
+    assert got[0] == f"Copied tale\n{notice}\nand its end"
+    assert {got[i] for i in [*range(1, 5), *range(20, 60)]} == {"Copied tale\nand its end"}
+    assert [got[i] for i in range(10, 16)] == [f"Story {i}\nends {i * 7}" for i in range(10, 16)]
+
+
 def test_archives_give_back_every_payload(spark):
     tricky = "<p>a</p>\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n" * 5
     told = [(1, "http://b.a/", tricky), (2, "http://b.a/", tricky + "\r\n"), (3, None, None), (4, "x", tricky), (5, "http://www.b.a/\nc", ""), (6, "u", "é\r\n\r" * 50)]

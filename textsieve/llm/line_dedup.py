@@ -180,13 +180,16 @@ def _with_company(places: DataFrame) -> DataFrame:
 
 
 def _in_new_company(places: DataFrame, least_documents: int) -> DataFrame:
-    """Kinds whose lines, or whose blocks, stand between ever new lines, with the first place of each."""
+    """Kinds whose lines, or whose blocks, stand between ever new lines, with the first place of each.
+
+    Blocks between the same two lines count once, so that altered copies can't outvote other documents.
+    """
 
     def mostly_new(x: str) -> Column:
         return 3 * F.least(F.count_distinct(f"{x}_before"), F.count_distinct(f"{x}_behind")) > 2 * F.count("*")
 
     lines = places.groupBy("kind").agg(F.min(F.struct("doc_id", "n")).alias("first"), mostly_new("next").alias("new_lines"))
-    blocks = places.where("own_text").groupBy("kind").agg((mostly_new("block") & (F.count_distinct("key") >= least_documents)).alias("new_blocks"))
+    blocks = places.where("own_text").groupBy("kind", "block_before", "block_behind").agg(F.min("key").alias("key")).groupBy("kind").agg((mostly_new("block") & (F.count_distinct("key") >= least_documents)).alias("new_blocks"))
     return lines.join(blocks, "kind", "left").where("new_lines or new_blocks").select("kind", "first")
 
 
@@ -194,8 +197,8 @@ def remove_boilerplate_lines(docs: DataFrame, edits: int = 2, least_documents: i
     """Drop lines that stand in many documents in ever new company, but for the first of each kind.
 
     docs has doc_id and text. Lines, cut at line feeds, are of one kind if they are equal or linked by
-    steps of at most `edits` edits. A kind with at least `least_documents` places is frequent. It goes
-    if more than two thirds of its places differ in the line before, and as many in the line behind.
+    steps of at most `edits` edits. Equal texts count as one, however often they were copied. A kind
+    with at least `least_documents` places is frequent. It goes if more than two thirds of its places differ in the line before, and as many in the line behind.
     Blank lines are no company. Nor are adjacent frequent lines, so that a notice of several lines is
     judged as one; but documents that consist mostly of frequent lines may be altered copies, and
     don't count for that. At either end of a text the other neighbour counts for the missing one. The
@@ -203,15 +206,16 @@ def remove_boilerplate_lines(docs: DataFrame, edits: int = 2, least_documents: i
     with the shortened text, and n_lines and n_removed. A null text stays null and has no lines.
     """
     rest = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    keyed = docs.select(F.struct(*rest).alias("row"), F.split("text", "\n").alias("lines"), F.xxhash64("doc_id", "text").alias("key"))
+    keyed = docs.select(F.struct(*rest).alias("row"), F.split("text", "\n").alias("lines"), F.xxhash64("text").alias("key"))
     lines = keyed.select(F.explode("lines").alias("line")).where("trim(line) <> ''").select(F.xxhash64("line").alias("line_id"), "line")
     kinds = connected_components(similar_lines(lines, edits))
 
-    line = F.struct(F.xxhash64("line").alias("line_id"), F.octet_length("line").alias("size"))
+    told = F.transform("lines", lambda x: F.when(F.trim(x) != "", F.struct(F.xxhash64(x).alias("line_id"), F.octet_length(x).alias("size"))))
+    once = keyed.select("key", F.col("row.doc_id").alias("doc_id"), told.alias("told")).groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("told").alias("told"))
     places = (
-        keyed.select("key", F.col("row.doc_id").alias("doc_id"), F.posexplode("lines").alias("n", "line"))
-        .where("trim(line) <> ''")
-        .select("key", "doc_id", "n", line.alias("line")).select("key", "doc_id", "n", "line.*")
+        once.select("key", "doc_id", F.posexplode("told").alias("n", "line"))
+        .where("line is not null")
+        .select("key", "doc_id", "n", "line.*")
         .join(broadcast_if_small(kinds.withColumnRenamed("node", "line_id")), "line_id", "left")
         .withColumn("kind", F.coalesce("component", "line_id"))
         .drop("component")
@@ -222,15 +226,22 @@ def remove_boilerplate_lines(docs: DataFrame, edits: int = 2, least_documents: i
     boilerplate = materialize(_in_new_company(places, least_documents))
     removed = materialize(
         places.join(broadcast_if_small(boilerplate), "kind")
-        .where(~F.struct("doc_id", "n").eqNullSafe(F.col("first")))
+        .withColumn("is_first", F.struct("doc_id", "n").eqNullSafe(F.col("first")))
         .groupBy("key")
-        .agg(F.array_sort(F.collect_set("n")).alias("removed"))
+        .agg(
+            F.min("doc_id").alias("first_doc"),
+            F.array_sort(F.collect_set("n")).alias("everywhere"),
+            F.array_sort(F.collect_set(F.when(~F.col("is_first"), F.col("n")))).alias("but_first"),
+        )
     )
+    # Of equal texts, only the one with the smallest doc_id holds the first place of a kind.
+    gone = F.when(F.col("row.doc_id").eqNullSafe(F.col("first_doc")), F.col("but_first")).otherwise(F.col("everywhere"))
+    shortened = keyed.join(broadcast_if_small(removed), "key", "left").withColumn("removed", gone)
     # What lies between removed lines stays.
     ends = F.concat("removed", F.array(F.size("lines")))
     kept = F.flatten(F.transform(ends, lambda end, i: F.slice("lines", F.coalesce(F.get("removed", i - 1), F.lit(-1)) + 2, end - F.coalesce(F.get("removed", i - 1), F.lit(-1)) - 1)))
     text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
-    return keyed.join(broadcast_if_small(removed), "key", "left").select(
+    return shortened.select(
         *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in rest],
         F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"),
