@@ -198,12 +198,14 @@ def test_packed_tokens_equal_the_tokenizer(docs, rows, empty):
 
     path = jobs.tokenizer_file("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    once = docs.dropDuplicates(["doc_id"])
+    # Made up for the test: texts that spell out the token for the end of a text.
+    spelt = [(-20, "a <|endoftext|> b", "en", 2), (-21, "<|endoftext|><|endoftext|>\n\n <|endoftext|>x <|endoftext", "en", 2)]
+    once = docs.dropDuplicates(["doc_id"]).union(docs.sparkSession.createDataFrame(spelt, COLUMNS))
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in packing.pack_documents(once, path).collect():
         pieces[r.doc_id].append(r)
         sequences[r.sequence_id].append(r)
-    for doc_id, text in texts(rows).items():
+    for doc_id, text in (texts(rows) | {r[0]: r[1] for r in spelt}).items():
         own = sorted(pieces[doc_id], key=lambda r: r.start)
         ids = [i for r in own for i in r.ids]
         assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]

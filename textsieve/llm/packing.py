@@ -32,22 +32,23 @@ def load_vocabulary(path: str):
     """The encoder of a byte-level BPE tokenizer file, and two tables over its ids: whether a token
     ends a sentence, and whether it begins with white space.
 
-    Special tokens that a text spells out are encoded as ordinary text. The ids equal those of the
-    tokenizers library; the encoder of tiktoken makes them three times as fast.
+    Added tokens that a text spells out get their own ids. The ids equal those of the tokenizers
+    library; the encoder of tiktoken makes them three times as fast.
     """
     import tiktoken
 
     with open(path, encoding="utf-8") as file:
         told = json.load(file)
-    special = {x["id"] for x in told["added_tokens"]}
+    added = {x["content"]: x["id"] for x in told["added_tokens"]}
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     to_byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    ranks = {bytes(to_byte[c] for c in token): i for token, i in told["model"]["vocab"].items() if i not in special}
-    ends, begins = np.zeros(max(ranks.values()) + 2, bool), np.zeros(max(ranks.values()) + 2, bool)
+    ranks = {bytes(to_byte[c] for c in token): i for token, i in told["model"]["vocab"].items() if i not in added.values()}
+    size = max(*ranks.values(), *added.values()) + 1
+    ends, begins = np.zeros(size, bool), np.zeros(size, bool)
     for token, i in ranks.items():
         ends[i], begins[i] = token[-1:] in b".!?\n", token[:1] in b" \n"
-    return tiktoken.Encoding("byte-level", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={}), ends, begins
+    return tiktoken.Encoding("byte-level", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=added), ends, begins
 
 
 def cut_places(ids: np.ndarray, ends: np.ndarray, text_ends: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +123,7 @@ def _packed(path: str, length: int, with_ids: bool):
         for batch in batches:
             for at, texts in hashing.slices(batch["text"]):
                 for key, text in zip(batch["doc_id"].iloc[at : at + len(texts)], texts, strict=True):
-                    ids = encoder.encode_ordinary(text.decode("utf-8", "replace"))
+                    ids = encoder.encode(text.decode("utf-8", "replace"), allowed_special="all")
                     open_texts.append((key, np.array([*ids, END_OF_TEXT], np.uint32), 0))
                 yield pack(last=False)
         if open_texts:
