@@ -193,6 +193,23 @@ def test_quality_counts_and_verdicts(docs, rows, empty, spark, data_dir):
     assert kept.get((1, False), 0) <= 0.02 * kept[1, True] and kept.get((0, True), 0) <= 0.3 * kept[0, False]
 
 
+def test_a_large_source_of_junk_does_not_make_junk_usual(spark, data_dir):
+    # Junk made up for the test: half of all texts, from one source; and single texts of a rare length and without letters.
+    good = table(spark, os.path.join(data_dir, "sf0.01"), "documents").where("lang = 'en'").join(
+        table(spark, os.path.join(data_dir, "sf0.01"), "labels").where("quality = 1"), "doc_id").select("doc_id", "text", "lang", "source").collect()
+    rng = random.Random(8)
+
+    def junk(words, letters="#%&@~^§¤¬QXZJ"):
+        return " ".join("".join(rng.choice(letters) for _ in range(6)) for _ in range(words))
+
+    told = [tuple(r) for r in good] + [(-i, junk(rng.randint(30, 300)), "en", "noisy") for i in range(10, 10 + len(good))]
+    told += [(-1, junk(20_000), "en", "src1"), (-2, junk(100, "#%&@~^§¤¬"), None, "src2")]
+    docs = spark.createDataFrame(told, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in quality_rules.quality_verdicts(docs, jobs.tokenizer_file("piece_bpe_32k.model")).where("kept").collect()}
+    assert not [i for i in kept if i < 0]
+    assert len(kept) >= 0.9 * len(good)
+
+
 def test_packed_tokens_equal_the_tokenizer(docs, rows, empty):
     from tokenizers import Tokenizer
 
