@@ -357,3 +357,19 @@ def test_article_text(spark):
     expected = {1: "A & b\n\nc d\n\ne", 2: "First story\n\ngoes on <here>", 3: "Second story\n\nends", 4: "", 5: "", 6: "We and our partners keep a few files on your device"}
     assert got == {i: (t, len(t)) for i, t in expected.items()}
     assert main_text.main_text(pages.limit(0)).count() == 0
+
+
+def test_copied_pages_and_reprinted_stories_keep_their_text(spark):
+    story = [f"Part {i} of a story that is long enough to be told from any other" for i in "abc"]
+    footer = ["We and our partners keep a few files on your device", "Write to our office if you would like to know more"]
+
+    def page(*blocks):
+        return "".join(f"<p>{b}</p>" for b in blocks)
+
+    told = [(1, "http://a/1", page(*story)), (2, "http://a/2", page(*story))]
+    told += [(3, "http://b/3", page("Monday", *story, "More on Monday", *footer)), (4, "http://b/4", page("Friday", *story, "More on Friday", *footer))]
+    told += [(i, f"http://b/{i}", page(f"News number {i}", *footer)) for i in range(5, 9)]
+    got = {r.page_id: r.text.split("\n\n") for r in main_text.main_text(spark.createDataFrame(told, "page_id long, url string, html string")).collect()}
+    assert got[1] == got[2] == story
+    assert got[3] == ["Monday", *story, "More on Monday"] and got[4] == ["Friday", *story, "More on Friday"]
+    assert [got[i] for i in range(5, 9)] == [[f"News number {i}"] for i in range(5, 9)]

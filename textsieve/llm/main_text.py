@@ -3,13 +3,15 @@
 Markup tells most of it: menus, footers, forms, adverts and the like are marked as such, and many
 pages mark their article. What a page leaves unmarked is compared within its host. The blocks of
 a host's pages make one stream of words; two suffixes of that stream that begin with a block and
-share their first words are neighbours in its suffix array. Where such neighbours lie on different
-pages, the block is boilerplate, and only the blocks between remain. Passages that marked articles
-share are content and stay.
+share their first words are neighbours in its suffix array. Where such neighbours lie on pages of
+different content, the block is boilerplate if it stands between differing blocks, or on many of the
+host's pages; only the blocks between remain. Copied pages and reprinted stories of several blocks
+keep their text, as do passages that marked articles share.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -24,6 +26,8 @@ from textsieve.session import materialize
 
 #: Words that two suffixes must share.
 SHARED_WORDS = 8
+#: Boilerplate of several blocks stands on so many pages of a host at least, and on this share of them.
+LEAST_PAGES, LEAST_SHARE = 3, 0.1
 
 _DROPPED = frozenset("head title script style template noscript nav footer aside form button select textarea svg iframe object dialog menu".split())
 _INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -111,15 +115,19 @@ def _suffix_heads(pages: list[list[str]]) -> list[np.ndarray]:
     return [heads[end - len(blocks) - 1 : end - 1] for blocks, end in zip(pages, ends, strict=True)]
 
 
+def _content_hash(blocks: list[str]) -> int:
+    return int.from_bytes(hashlib.blake2b("\n".join(blocks).encode(), digest_size=8).digest(), "little", signed=True)
+
+
 def _parsed(with_text: bool):
-    """Blocks of each page, or the heads of its suffixes."""
+    """Blocks of each page, or the heads of its suffixes and a hash of its blocks."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at, part in hashing.slices(batch["html"]):
                 pages = [blocks_of(x.decode("utf-8", "replace")) for x in part]
                 blocks = [b for b, _ in pages]
-                told = {"blocks": blocks} if with_text else {"marked": [m for _, m in pages], "heads": _suffix_heads(blocks)}
+                told = {"blocks": blocks} if with_text else {"marked": [m for _, m in pages], "heads": _suffix_heads(blocks), "content": [_content_hash(b) for b in blocks]}
                 yield batch.iloc[at : at + len(part)].drop(columns="html").assign(**told)
 
     return run
@@ -130,16 +138,25 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space, blocks are
     joined by an empty line. Null and empty pages, and those without an article, have empty text.
-    Rows that repeat a page count as one page.
+    Pages of the same content count as one page.
     """
     keyed = pages.select("page_id", "url", F.xxhash64("page_id", "url", "html").alias("key"), hashing.utf8("html"))
     ids = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in keyed.drop("html").schema)
     parsed = keyed.mapInPandas(_parsed(True), f"{ids}, blocks array<string>")
 
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit(""))).alias("host")
-    headed = keyed.select("key", host, "html").mapInPandas(_parsed(False), "key long, host string, marked boolean, heads array<long>")
-    suffixes = materialize(headed.select("key", "host", "marked", F.posexplode("heads").alias("n", "head")))
-    neighbours = suffixes.groupBy("host", "head").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+    headed = keyed.select("key", host, "html").mapInPandas(_parsed(False), "key long, host string, marked boolean, heads array<long>, content long")
+    suffixes = headed.select("key", "host", "marked", "content", "heads", F.posexplode("heads").alias("n", "head"))
+    before, behind = F.get("heads", F.col("n") - 1), F.get("heads", F.col("n") + 1)
+    sides = F.coalesce(before, behind).alias("before"), F.coalesce(behind, before).alias("behind")
+    suffixes = materialize(suffixes.select("key", "host", "marked", "content", "n", "head", *sides))
+    found = suffixes.groupBy("host", "head").agg(
+        F.count_distinct("content").alias("pages"),
+        ((F.min("before") < F.max("before")) & (F.min("behind") < F.max("behind"))).alias("between"),
+    )
+    hosts = materialize(suffixes.where("n = 0").groupBy("host").agg(F.count_distinct("content").alias("host_pages")))
+    many = (F.col("pages") >= LEAST_PAGES) & (F.col("pages") >= LEAST_SHARE * F.col("host_pages"))
+    neighbours = found.where("pages > 1").join(broadcast_if_small(hosts), "host").where(F.coalesce("between", F.lit(False)) | many).select("host", "head")
     repeated = (
         suffixes.where("not marked").join(neighbours, ["host", "head"])
         .groupBy("key").agg(F.collect_set("n").alias("repeated"))
