@@ -17,8 +17,12 @@ from textsieve.llm import (
     quality_rules,
     secret_scan,
     substring_dedup,
+    token_alignment,
+    toxicity,
     web_archive,
+    whitening,
 )
+from textsieve.session import materialize
 from textsieve.sources.tables import table
 
 
@@ -76,3 +80,29 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
 def page_text(spark: SparkSession, root: str) -> DataFrame:
     """The article of every page."""
     return main_text.main_text(table(spark, root, "pages"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, learnt from the labelled ones."""
+    return toxicity.toxicity_scores(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary line up in each document."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    documents, _ = token_alignment.align_tokens(table(spark, root, "documents"), *files, with_groups=False)
+    return documents
+
+
+def whitened_embeddings(spark: SparkSession, root: str, components: int = 8) -> DataFrame:
+    """Every embedding on the leading components, one row each, with what the components explain."""
+    vectors = table(spark, root, "embeddings")
+    fit = whitening.fit_whitening(vectors)
+    whitened = materialize(whitening.whiten(vectors, fit, components))
+    explained = F.array(*[F.lit(float(v / fit.total_variance)) for v in fit.variances[:components]]).cast("array<double>")
+    error = whitening.identity_error(whitened, min(components, len(fit.variances)))
+    rows = whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
+        explained[F.col("at")].alias("explained"), F.lit(error).alias("identity_error"),
+    )
