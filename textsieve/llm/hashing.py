@@ -38,13 +38,13 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def slices(texts: Iterable[bytes]) -> Iterator[tuple[int, list[bytes]]]:
-    """Cut a list of texts into runs of about SLICE_BYTES, with the position of each run's first text."""
+def slices(texts: Iterable[bytes], least: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """Cut a list of texts into runs of about `least` bytes, with the position of each run's first text."""
     at, run, size = 0, [], 0
     for text in texts:
         run.append(text)
         size += len(text)
-        if size >= SLICE_BYTES:
+        if size >= least:
             yield at, run
             at, run, size = at + len(run), [], 0
     if run:

@@ -24,6 +24,8 @@ from textsieve.session import scratch_path
 
 #: Pairs of token ids are one number: the first id times this, plus the second.
 PAIR = 1 << 31
+#: Text aligned at a time; some fifty bytes of working memory for each.
+_SLICE_BYTES = 1_000_000
 _PER_DOCUMENT = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -89,45 +91,58 @@ def _written_groups(a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group:
     return list(map(words.__getitem__, (np.concatenate((a, b))[order] * 3 + sign).tolist()))
 
 
+class _Aligner:
+    """Aligns a slice of texts at a time; what a slice needs is freed before the next one."""
+
+    def __init__(self, a_file: str, b_file: str, with_groups: bool):
+        self._tokenizers, self._with_groups = Tokenizers(a_file, b_file), with_groups
+        self._sizes = [np.array([len(x) for x in side], np.int64) for side in (self._tokenizers.a_bytes, self._tokenizers.b_bytes)]
+        self._words = [f"{i}{sign}".encode() for i in range(max(map(len, self._sizes))) for sign in ",|;"]
+
+    def _ids(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
+        """Numbers of A and B tokens of each text, then all ids of A and all of B."""
+        told = [[np.array(side, np.int64) for side in self._tokenizers.ids(t)] for t in texts]
+        counts = [np.array([len(x[side]) for x in told], np.int64) for side in (0, 1)]
+        return *counts, *(np.concatenate([x[side] for x in told]) for side in (0, 1))
+
+    def _groups(self, a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: np.ndarray, counts: np.ndarray) -> list[bytes]:
+        written, ends = _written_groups(a, b, a_group, b_group, self._words) if len(a) else [], np.cumsum(counts)
+        return [b"".join(written[end - n : end])[:-1] for n, end in zip(counts.tolist(), ends.tolist(), strict=True)]
+
+    def __call__(self, texts: list[bytes]) -> dict[str, object]:
+        n_a, n_b, a, b = self._ids(texts)
+        a_group, b_group = groups_of(self._sizes[0][a], self._sizes[1][b])
+        groups = self._groups(a, b, a_group, b_group, n_a + n_b)
+        owner = np.zeros(int(a_group[-1]) + 1 if len(a) else 0, np.int64)
+        owner[a_group] = np.repeat(np.arange(len(texts)), n_a)
+        group, pair, times = linked_ids(a, b, a_group, b_group)
+        # A document links a pair once or more; the slice lists each of its pairs once.
+        pairs, pair_number = np.unique(pair, return_inverse=True)
+        links, link_number = np.unique(owner[group] * len(pairs) + pair_number, return_inverse=True)
+        total = np.bincount(link_number, times, len(links)).astype(np.int64)
+        text_of, position = np.divmod(links, max(1, len(pairs)))
+        return {
+            "n_a": n_a,
+            "n_b": n_b,
+            "n_groups": np.bincount(owner, minlength=len(texts)),
+            "n_links": np.bincount(text_of, total, len(texts)).astype(np.int64),
+            "groups_sha256": [hashlib.sha256(g).hexdigest() if g else "" for g in groups],
+            **({"groups": [g.decode() for g in groups]} if self._with_groups else {}),
+            "n_pairs": np.bincount(text_of, minlength=len(texts)),
+            "position": position.astype(np.int32),
+            "times": total,
+            "pairs": pairs,
+            "documents": np.bincount(position, minlength=len(pairs)),
+        }
+
+
 def _aligned(a_file: str, b_file: str, with_groups: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizers = Tokenizers(a_file, b_file)
-        a_size, b_size = (np.array([len(x) for x in side], np.int64) for side in (tokenizers.a_bytes, tokenizers.b_bytes))
-        words = [f"{i}{sign}".encode() for i in range(max(len(a_size), len(b_size))) for sign in ",|;"]
-        numbers = itertools.count(TaskContext.get().partitionId() << 32)
+        align, numbers = _Aligner(a_file, b_file, with_groups), itertools.count(TaskContext.get().partitionId() << 32)
         for batch in batches:
-            for at, texts in hashing.slices(batch["text"]):
-                told = [tokenizers.ids(t) for t in texts]
-                n_a, n_b = (np.array([len(x[side]) for x in told], np.int64) for side in (0, 1))
-                a, b = (np.fromiter(itertools.chain.from_iterable(x[side] for x in told), np.int64) for side in (0, 1))
-                a_group, b_group = groups_of(a_size[a], b_size[b])
-                owner = np.zeros(int(a_group[-1]) + 1 if len(a) else 0, np.int64)
-                owner[a_group] = np.repeat(np.arange(len(told)), n_a)
-                group, pair, times = linked_ids(a, b, a_group, b_group)
-                # A document links a pair once or more; the slice lists each of its pairs once.
-                pairs, pair_number = np.unique(pair, return_inverse=True)
-                links, link_number = np.unique(owner[group] * len(pairs) + pair_number, return_inverse=True)
-                total = np.bincount(link_number, times, len(links)).astype(np.int64)
-                text_of, position = np.divmod(links, max(1, len(pairs)))
-                written, to = _written_groups(a, b, a_group, b_group, words) if len(a) else [], np.cumsum(n_a + n_b)
-                groups = [b"".join(written[end - n : end])[:-1] for n, end in zip((n_a + n_b).tolist(), to.tolist(), strict=True)]
-                yield pd.DataFrame(
-                    {
-                        "part": [next(numbers)],
-                        "doc_id": [batch["doc_id"].iloc[at : at + len(texts)].tolist()],
-                        "n_a": [n_a],
-                        "n_b": [n_b],
-                        "n_groups": [np.bincount(owner, minlength=len(told))],
-                        "n_links": [np.bincount(text_of, total, len(told)).astype(np.int64)],
-                        "groups_sha256": [[hashlib.sha256(g).hexdigest() if g else "" for g in groups]],
-                        **({"groups": [[g.decode() for g in groups]]} if with_groups else {}),
-                        "n_pairs": [np.bincount(text_of, minlength=len(told))],
-                        "position": [position.astype(np.int32)],
-                        "times": [total],
-                        "pairs": [pairs],
-                        "documents": [np.bincount(position, minlength=len(pairs))],
-                    }
-                )
+            for at, texts in hashing.slices(batch["text"], _SLICE_BYTES):
+                told = {"part": next(numbers), "doc_id": batch["doc_id"].iloc[at : at + len(texts)].tolist(), **align(texts)}
+                yield pd.DataFrame({name: [value] for name, value in told.items()})
 
     return run
 
@@ -141,8 +156,8 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, with_groups: bool =
     Table: a_id, b_id, documents, best. A text that is null, empty, or not given back byte for byte by both
     tokenizers has no tokens: zeros and ''. Repeated rows count as documents of their own.
 
-    a_file (byte-level BPE, JSON) and b_file (SentencePiece) must be readable on every executor. About two
-    megabytes of text at a time list their pairs once, which is what is shuffled to be counted.
+    a_file (byte-level BPE, JSON) and b_file (SentencePiece) must be readable on every executor. About a
+    megabyte of text at a time lists its pairs once, which is what is shuffled to be counted.
     """
     texts = ["groups_sha256", *(["groups"] if with_groups else [])]
     key = docs.select("doc_id").schema["doc_id"].dataType.simpleString()

@@ -58,14 +58,16 @@ def _products(values: np.ndarray) -> np.ndarray:
 
 def pivoted_cholesky(matrix: np.ndarray) -> np.ndarray:
     """A factor L with L @ L.T = matrix, one column per rank: triangular once its rows are put in pivot order."""
-    left, waiting, columns = matrix.diagonal().copy(), np.ones(len(matrix), bool), []
+    left, waiting, factor = matrix.diagonal().copy(), np.ones(len(matrix), bool), np.zeros_like(matrix)
     least = len(matrix) * np.finfo(float).eps * left.max(initial=0)
-    while waiting.any() and left.max() > least:
-        pivot, done = int(left.argmax()), np.array(columns).reshape(-1, len(matrix))
-        columns.append(np.where(waiting, matrix[pivot] - done[:, pivot] @ done, 0) / np.sqrt(left[pivot]))
+    for rank in range(len(matrix)):
+        pivot = int(left.argmax())
+        if left[pivot] <= least:
+            return factor[:, :rank]
+        factor[:, rank] = np.where(waiting, matrix[pivot] - factor @ factor[pivot], 0) / np.sqrt(left[pivot])
         waiting[pivot] = False
-        left = np.where(waiting, left - columns[-1] ** 2, 0)
-    return np.array(columns).reshape(-1, len(matrix)).T
+        left = np.where(waiting, left - factor[:, rank] ** 2, 0)
+    return factor
 
 
 def orthogonal_columns(factor: np.ndarray) -> np.ndarray:
@@ -154,7 +156,7 @@ def whiten(vectors: DataFrame, fit: Whitening, components: int = 8, column: str
                 if not small:
                     squares = pd.array([int(x) if x < 2**63 else None for x in squares], dtype="Int64")
                 whitened = (away / max(1, n)).astype(np.float64) @ scaled
-                yield pd.DataFrame({"vec_id": part["vec_id"].to_numpy()[found], "deviation": squares, "whitened": list(whitened)})
+                yield pd.DataFrame({"vec_id": part["vec_id"].to_numpy()[found], "deviation": squares, "whitened": pd.Series(list(whitened), dtype=object)})
 
     schema = vectors.select("vec_id").schema.add("deviation", "long")
     return vectors.select("vec_id", column).mapInPandas(run, f"vec_id {schema['vec_id'].dataType.simpleString()}, deviation long, whitened array<double>")
