@@ -2,11 +2,12 @@
 
 import difflib
 import itertools
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from textsieve.operators import neardup
+from textsieve.operators import neardup, ratio
 from textsieve.operators.dedup import exact_dedup
 from textsieve.operators.ordering import global_rank, running_aggregate, split_assign
 from textsieve.operators.survivors import greedy_survivors
@@ -53,10 +54,10 @@ def test_running_aggregate_by_group(spark):
 
 
 def test_ratio_is_asymmetric_and_uses_autojunk():
-    assert neardup.sequence_ratio("tide", "diet", 0.0) == 0.25
-    assert neardup.sequence_ratio("diet", "tide", 0.0) == 0.5
+    assert ratio.sequence_ratio("tide", "diet", 0.0) == 0.25
+    assert ratio.sequence_ratio("diet", "tide", 0.0) == 0.5
     x, y = "X" + "ab " * 100, "Y" + "ab " * 100
-    assert neardup.sequence_ratio(x, y, 0.0) == difflib.SequenceMatcher(None, x, y).ratio()
+    assert ratio.sequence_ratio(x, y, 0.0) == difflib.SequenceMatcher(None, x, y).ratio()
 
 
 def test_greedy_survivors_chain(spark):
@@ -90,7 +91,7 @@ def _made_up_corpus():
 def test_ratio_pairs_match_brute_force(spark):
     rows = _made_up_corpus()
     df = spark.createDataFrame(rows, "seq long, text string")
-    got = {(r.earlier_seq, r.later_seq) for r in neardup.ratio_pairs(df).collect()}
+    got = {(r.earlier_seq, r.later_seq) for r in ratio.ratio_pairs(df).collect()}
     assert got == _brute_ratio(rows)
 
 
@@ -134,3 +135,57 @@ def test_long_chain_survivors(spark):
 
     edges = spark.createDataFrame([(i, i + 1) for i in range(79)], "earlier_seq long, later_seq long")
     assert sorted(r.seq for r in dropped_by_earlier_kept(edges).collect()) == list(range(1, 80, 2))
+
+
+def _typing_errors(count, length, changes, seed):
+    """Made-up texts and copies of them with some letters changed at random."""
+    rng = random.Random(seed)
+    words = ["".join(rng.choice("aeioulnrst") for _ in range(rng.randint(2, 8))) for _ in range(400)]
+    rows = []
+    for i in range(count):
+        text = " ".join(rng.choice(words) for _ in range(length))[:length]
+        copy = list(text)
+        for at in rng.sample(range(length), changes):
+            copy[at] = rng.choice("bcdfgkmpvw")
+        rows += [(2 * i, text), (2 * i + 1, "".join(copy))]
+    return rows
+
+
+@pytest.mark.parametrize("length, changes", [(60, 2), (70, 5), (140, 3), (140, 6), (140, 9), (140, 12), (190, 15), (230, 8), (400, 12), (900, 18)])
+def test_scattered_changes_do_not_hide_near_copies(spark, length, changes):
+    rows = _typing_errors(60, length, changes, length + changes)
+    got = {(r.earlier_seq, r.later_seq): r.ratio for r in ratio.ratio_pairs(spark.createDataFrame(rows, "seq long, text string")).collect()}
+    truth = _brute_ratio(rows)
+    assert set(got) == truth and (length > 200 or len(truth) >= 55)
+
+
+def test_many_copies_of_one_text_form_no_table_of_pairs(spark, monkeypatch):
+    rng, base = random.Random(4), _typing_errors(1, 140, 0, 4)[0][1]
+    copies = [(i, base[:at] + rng.choice("bcdfg") + base[at + 1 :]) for i in range(2000) for at in [rng.randrange(140)]]
+    rows = spark.createDataFrame([*copies, (5000, base.upper()), (5001, "")], "seq long, text string")
+    compared, whole = [], ratio.ratio_matches
+
+    def counted(later, earlier, *args, **kwargs):
+        compared.append(later.count() * earlier.count())
+        return whole(later, earlier, *args, **kwargs)
+
+    monkeypatch.setattr(ratio, "ratio_matches", counted)
+    gone = {r.seq for r in ratio.near_copies(ratio.sign(rows), rows).collect()}
+    kept = []
+    for i, text in copies:
+        if not any(difflib.SequenceMatcher(None, text, k).ratio() >= 0.9 for k in kept):
+            kept.append(text)
+    assert len(gone) == len(copies) - len(kept) and sum(compared) < 100 * len(copies)
+
+
+def test_scopes_are_curated_and_split_on_their_own(spark):
+    rows = [(10 * i + k, "ab"[k], text) for i, (_, text) in enumerate(_typing_errors(12, 140, 6, 1)) for k in (0, 1)]
+    rows += [(1000, "c", "short"), (1001, "a", rows[0][2])]
+    df = spark.createDataFrame(rows, "seq long, topic string, content string")
+    whole = curate(df, scope="topic")
+    cards = {r.name: r for r in whole.card.collect()}
+    assert cards["c"].num_total == 1 and cards["c"].num_after_dedup == 0 and tuple(cards["c"].splits) == (0, 0, 0)
+    for topic in "ab":
+        alone = curate(df.where(F.col("topic") == topic))
+        assert sorted(alone.dataset.collect()) == sorted(whole.dataset.where(F.col("topic") == topic).collect())
+        assert tuple(cards[topic])[2:] == tuple(alone.card.first())[2:]

@@ -1,30 +1,18 @@
-"""Near-duplicate detection: shingles, candidate generation and verification.
-
-Two similarity rules are supported.
-
-* ``jaccard``: Jaccard similarity of the sets of distinct word 3-grams (words
-  split on single spaces, case-sensitive). Exact pairs come from a prefix-filter
-  join (Bayardo, Ma and Srikant 2007): with the shingles of every text sorted by
-  global rarity, two texts at similarity >= t must share one of the first
-  ``n - ceil(t*n) + 1`` shingles of each, and length filtering discards pairs
-  whose sizes already rule t out. Every candidate is then verified exactly with
-  ``array_intersect``. No pair is lost, and rare shingles keep the join groups
-  small.
-* ``ratio``: the Ratcliff-Obershelp ratio ``2M / (len a + len b)`` of Python's
-  ``difflib.SequenceMatcher`` with the later text as ``a`` (junk heuristic on
-  ``b`` included). It has no lossless blocking, so candidates come from
-  MinHash LSH over character 9-grams (robust to scattered typos, unlike word
-  shingles) and word 3-grams; each candidate passes the lossless length bound
-  natively and is then scored by ``difflib`` in an Arrow-batched pandas UDF.
-
-Approximate Jaccard pairs use the word-shingle LSH alone, followed by the same
-exact verification, so no false pair is ever returned.
+"""Near-duplicate detection by word 3-grams: shingles, MinHash signatures, candidates and verification.
+
+Similarity is the Jaccard similarity of the sets of distinct word 3-grams (words split on single
+spaces, case-sensitive). Exact pairs come from a prefix-filter join (Bayardo, Ma and Srikant 2007):
+with the shingles of every text sorted by global rarity, two texts at similarity >= t must share one
+of the first ``n - ceil(t*n) + 1`` shingles of each, and length filtering discards pairs whose sizes
+already rule t out. Every candidate is then verified exactly with ``array_intersect``. No pair is
+lost, and rare shingles keep the join groups small.
+
+Approximate pairs come from MinHash bands, followed by the same exact verification, so no false pair
+is ever returned. ``ratio`` holds the other similarity, by matched characters.
 """
 
 from __future__ import annotations
 
-import difflib
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -37,14 +25,6 @@ from textsieve.session import materialize
 # with probability 1 - (1 - j**ROWS)**BANDS: 0.984 at 0.5, 0.9998 at 0.65.
 BANDS = 64
 ROWS = 4
-# Character blocking for the difflib ratio: 9-grams in 40 bands of 6. A pair at
-# character-9-gram Jaccard 0.7 is caught with probability 0.993 and at 0.89,
-# the weakest true pair measured on the sample tables, with certainty; short
-# grams would flood the verifier, because 5-grams of a small vocabulary repeat
-# across unrelated texts.
-CHAR_GRAM = 9
-CHAR_BANDS = 40
-CHAR_ROWS = 6
 
 
 # ---------------------------------------------------------------- shingles
@@ -75,7 +55,7 @@ def word_shingles(text: Column) -> Column:
 # ----------------------------------------------------------------- minhash
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     # splitmix64 finaliser: spreads every input bit over the whole word.
     x = x ^ (x >> np.uint64(30))
     x = x * np.uint64(0xBF58476D1CE4E5B9)
@@ -92,16 +72,16 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 PROBES = 128
 
 
-def _probe_table(k: int, seed: int) -> np.ndarray:
+def probe_table(k: int, seed: int) -> np.ndarray:
     """For each bin, a fixed pseudo-random sequence of bins to borrow from."""
     j = np.arange(k, dtype=np.uint64)[:, None]
     t = np.arange(1, PROBES + 1, dtype=np.uint64)[None, :]
     with np.errstate(over="ignore"):
-        h = _mix(j * _GOLDEN + t * np.uint64(0xD1B54A32D192ED03) + np.uint64(seed))
+        h = mixed(j * _GOLDEN + t * np.uint64(0xD1B54A32D192ED03) + np.uint64(seed))
     return (h % np.uint64(k)).astype(np.intp)
 
 
-def _signature(hashes: np.ndarray, k: int, seed: int, probes: np.ndarray) -> np.ndarray:
+def minhash_signature(hashes: np.ndarray, k: int, seed: int, probes: np.ndarray) -> np.ndarray:
     """One-permutation MinHash of a set of 64-bit shingle hashes, ``k`` values.
 
     Every shingle is hashed once and falls into one of ``k`` bins; a bin keeps
@@ -115,7 +95,7 @@ def _signature(hashes: np.ndarray, k: int, seed: int, probes: np.ndarray) -> np.
     if hashes.size == 0:
         return np.full(k, _EMPTY, dtype=np.int64)
     with np.errstate(over="ignore"):
-        x = _mix(hashes.astype(np.uint64) ^ np.uint64(seed) * _GOLDEN)
+        x = mixed(hashes.astype(np.uint64) ^ np.uint64(seed) * _GOLDEN)
         bins = ((x >> np.uint64(32)) * np.uint64(k)) >> np.uint64(32)
         best = np.full(k, _UNSET, dtype=np.uint64)
         np.minimum.at(best, bins.astype(np.intp), x)
@@ -135,7 +115,7 @@ def _signature(hashes: np.ndarray, k: int, seed: int, probes: np.ndarray) -> np.
     return (best >> np.uint64(1)).astype(np.int64)
 
 
-def _char_gram_hashes(text: str, q: int) -> np.ndarray:
+def char_gram_hashes(text: str, q: int) -> np.ndarray:
     cps = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
     if cps.size < q:
         return np.empty(0, dtype=np.uint64)
@@ -150,28 +130,15 @@ def _char_gram_hashes(text: str, q: int) -> np.ndarray:
 def minhash_of_hashes(shingles: Column, bands: int = BANDS, rows: int = ROWS, seed: int = 1) -> Column:
     """MinHash signature of an ``array<bigint>`` shingle set (empty set: all max)."""
     k = bands * rows
-    probes = _probe_table(k, seed)
+    probes = probe_table(k, seed)
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
     def _sig(col: pd.Series) -> pd.Series:
-        return pd.Series([_signature(np.asarray(v, dtype=np.int64).view(np.uint64), k, seed, probes) for v in col])
+        return pd.Series([minhash_signature(np.asarray(v, dtype=np.int64).view(np.uint64), k, seed, probes) for v in col])
 
     return _sig(shingles)
 
 
-def minhash_of_chars(text: Column, q: int = CHAR_GRAM, bands: int = BANDS, rows: int = ROWS,
-                     seed: int = 2) -> Column:
-    """MinHash signature of the set of character q-grams of a text."""
-    k = bands * rows
-    probes = _probe_table(k, seed)
-
-    @F.pandas_udf(T.ArrayType(T.LongType()))
-    def _sig(col: pd.Series) -> pd.Series:
-        return pd.Series([_signature(_char_gram_hashes(t or "", q), k, seed, probes) for t in col])
-
-    return _sig(text)
-
-
 def lsh_candidates(df: DataFrame, signature: str, key: str = "seq", bands: int = BANDS,
                    rows: int = ROWS, salt: int = 0) -> DataFrame:
     """Pairs (earlier, later) that share at least one band of their signatures.
@@ -253,56 +220,3 @@ def approx_jaccard_pairs(docs: DataFrame, threshold: float = 0.5, key: str = "se
     signed = materialize(shingled.withColumn("_sig", minhash_of_hashes(F.col("shingles"), bands, rows)))
     candidates = lsh_candidates(signed, "_sig", key, bands, rows)
     return verify_jaccard(candidates, signed, threshold, key)
-
-
-# -------------------------------------------------------------------- ratio
-
-
-def sequence_ratio(later: str, earlier: str, threshold: float) -> float | None:
-    """difflib ratio with ``later`` as a; cheap upper bounds skip hopeless pairs."""
-    m = difflib.SequenceMatcher(None, later, earlier)
-    if m.real_quick_ratio() < threshold or m.quick_ratio() < threshold:
-        return None
-    return m.ratio()
-
-
-def ratio_pairs(docs: DataFrame, threshold: float = 0.9, key: str = "seq", text: str = "text",
-                bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """Pairs (earlier, later) whose difflib ratio(later, earlier) >= threshold.
-
-    Candidates: LSH over character 9-grams and over word 3-grams, then the
-    lossless bound 2*min(len)/(len a + len b) >= threshold, then ``difflib``.
-    """
-    base = docs.select(F.col(key), F.col(text)).filter(F.col(text) != "")
-    signed = materialize(
-        base.withColumn("_csig", minhash_of_chars(F.col(text), CHAR_GRAM, CHAR_BANDS, CHAR_ROWS))
-        .withColumn("_wsig", minhash_of_hashes(word_shingles(F.col(text)), bands, rows))
-        .select(key, "_csig", "_wsig", F.length(text).alias("_len"))
-    )
-    candidates = lsh_candidates(signed, "_csig", key, CHAR_BANDS, CHAR_ROWS, salt=1).unionByName(
-        lsh_candidates(signed, "_wsig", key, bands, rows, salt=2)
-    ).distinct()
-    lengths = signed.select(key, "_len")
-    sized = _attach(candidates, lengths, key, ["_len"])
-    bound = F.lit(2.0) * F.least("e__len", "l__len") / (F.col("e__len") + F.col("l__len"))
-    plausible = sized.filter(bound >= F.lit(threshold)).select("earlier_seq", "later_seq")
-    with_text = _attach(plausible, base, key, [text])
-    n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    with_text = with_text.repartition(n_parts, "later_seq", "earlier_seq")
-
-    @F.pandas_udf(T.DoubleType())
-    def _ratio(later: pd.Series, earlier: pd.Series) -> pd.Series:
-        return pd.Series([sequence_ratio(a, b, threshold) for a, b in zip(later, earlier)], dtype="float64")
-
-    scored = with_text.withColumn("ratio", _ratio(F.col("l_" + text), F.col("e_" + text)))
-    return scored.filter(F.col("ratio") >= F.lit(threshold)).select("earlier_seq", "later_seq", "ratio")
-
-
-def pairs_for(docs: DataFrame, metric: str, threshold: float | None = None, key: str = "seq",
-              text: str = "text") -> DataFrame:
-    """Verified near-duplicate pairs under the chosen metric ('ratio' or 'jaccard')."""
-    if metric == "ratio":
-        return ratio_pairs(docs, 0.9 if threshold is None else threshold, key, text)
-    if metric == "jaccard":
-        return jaccard_pairs(docs, 0.5 if threshold is None else threshold, key, text)
-    raise ValueError(f"unknown similarity metric {metric!r}")

@@ -57,12 +57,16 @@ def split_bounds(total: F.Column) -> tuple[F.Column, F.Column]:
 
 
 def split_assign(df: DataFrame, order_by: Sequence[str] = ("seq",), split_col: str = "split",
-                 index_col: str | None = None) -> DataFrame:
+                 index_col: str | None = None, within: Sequence[str] = ()) -> DataFrame:
     """First floor(0.8n) rows train, next floor(0.1n) val, the rest test; no shuffling.
 
-    With ``index_col`` a 0-based position inside the split is added too.
+    With ``index_col`` a 0-based position inside the split is added too. With ``within``, the rows of
+    each group of those columns (none null) are split on their own, however large or many the groups are.
     """
-    ranked = global_rank(df, order_by, rank_col="_rank", total_col="_n")
+    ranked = global_rank(df, [*within, *order_by], rank_col="_rank", total_col="_n")
+    if within:
+        spans = ranked.groupBy(*within).agg(F.min("_rank").alias("_first"), F.count("*").alias("_n"))
+        ranked = ranked.drop("_n").join(spans, list(within)).withColumn("_rank", F.col("_rank") - F.col("_first")).drop("_first")
     train_end, val_end = split_bounds(F.col("_n"))
     out = ranked.withColumn(
         split_col,

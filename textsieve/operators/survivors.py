@@ -23,19 +23,12 @@ from textsieve.session import materialize
 COMPACT_EVERY = 32
 
 
-class TooManyRounds(RuntimeError):
-    """The dependency chains are longer than the allowed number of rounds."""
-
-
-def dropped_by_earlier_kept(edges: DataFrame, earlier: str = "earlier_seq", later: str = "later_seq",
-                            max_rounds: int = 10_000) -> DataFrame:
-    """Nodes removed by the greedy rule, as one column ``seq``."""
+def dropped_by_earlier_kept(edges: DataFrame, earlier: str = "earlier_seq", later: str = "later_seq") -> DataFrame:
+    """Nodes removed by the greedy rule, as one column ``seq``. Every round decides at least the first open row."""
     spark = edges.sparkSession
     live = materialize(edges.select(F.col(earlier).alias("a"), F.col(later).alias("b")).distinct())
     rounds: list[DataFrame] = []
-    for _ in range(max_rounds):
-        if live.isEmpty():
-            break
+    while not live.isEmpty():
         blocked = live.select(F.col("b").alias("a")).distinct()
         keep = live.select("a").distinct().join(blocked, "a", "left_anti")
         drop = live.join(keep, "a", "left_semi").select(F.col("b").alias("seq")).distinct()
@@ -50,9 +43,6 @@ def dropped_by_earlier_kept(edges: DataFrame, earlier: str = "earlier_seq", late
         rounds.append(drop)
         if len(rounds) == COMPACT_EVERY:
             rounds = [materialize(_union(rounds))]
-    else:
-        if not live.isEmpty():
-            raise TooManyRounds(f"near-duplicate chains need more than {max_rounds} rounds")
     if not rounds:
         return spark.createDataFrame([], "seq bigint")
     return _union(rounds)
@@ -65,7 +55,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def greedy_survivors(rows: DataFrame, edges: DataFrame, key: str = "seq", max_rounds: int = 10_000) -> DataFrame:
+def greedy_survivors(rows: DataFrame, edges: DataFrame, key: str = "seq") -> DataFrame:
     """Rows that no earlier kept row eliminates."""
-    dropped = dropped_by_earlier_kept(edges, max_rounds=max_rounds).withColumnRenamed("seq", key)
+    dropped = dropped_by_earlier_kept(edges).withColumnRenamed("seq", key)
     return rows.join(dropped, key, "left_anti")

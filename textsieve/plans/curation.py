@@ -1,8 +1,8 @@
 """Curation: raw records to a cleaned, filtered, deduplicated and split dataset.
 
-The chain is cheap work first: clean and filter in one narrow stage, exact
-dedup (one shuffle on the text digest), near dedup (candidate joins, verified
-pairs, survivor rounds), then the positional split (a range shuffle on seq).
+The chain is cheap work first: clean and filter in one narrow stage, exact dedup (one shuffle of
+digests), near dedup, then the positional split (a range shuffle on the order key). Cleaned texts
+are written once; the later steps carry only keys, and the survivors' texts are joined back at the end.
 """
 
 from __future__ import annotations
@@ -13,29 +13,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsieve.operators import neardup
-from textsieve.operators.dedup import exact_dedup
+from textsieve.operators import neardup, ratio
+from textsieve.operators.dedup import exact_dedup, first_of_each
 from textsieve.operators.ordering import SPLITS, split_assign
-from textsieve.operators.quality import MAX_SYMBOL_RATIO, MIN_CHARS, clean_content, passes_filters
-from textsieve.operators.survivors import greedy_survivors
+from textsieve.operators.quality import MAX_SYMBOL_RATIO, MIN_CHARS, clean_content, length_ok, passes_filters
+from textsieve.operators.survivors import dropped_by_earlier_kept, greedy_survivors
 from textsieve.session import materialize, scratch_path
 from textsieve.sinks.files import write_card, write_split_jsonl
 from textsieve.sources.tables import table
 
-CARD_SCHEMA = (
-    "name string, source string, num_total bigint, num_after_filter bigint, num_after_dedup bigint, "
-    "splits struct<train:bigint,val:bigint,test:bigint>"
-)
-
 
 @dataclass
 class Curated:
     """Outputs of one curation run."""
 
     cleaned: DataFrame  # every input row with ``text`` and ``passed``
-    survivors: DataFrame  # rows left after exact and near dedup, with ``text``
+    survivors: DataFrame  # rows left after exact and near dedup, with ``text`` and ``split``
     dataset: DataFrame  # survivors with ``split``: the original columns, content cleaned
-    card: DataFrame  # one row, CARD_SCHEMA
+    card: DataFrame  # one row, or one per scope: counts read, after the filters, after dedup and per split
+    signed: DataFrame | None  # of the filtered rows without exact copies, what finds near copies by the ratio
 
 
 def cleaned_rows(df: DataFrame, content: str = "content", min_chars: int = MIN_CHARS,
@@ -53,29 +49,48 @@ def dedup_population(df: DataFrame, content: str = "content", order_by: tuple[st
     return exact_dedup(cleaned_rows(df, content), "text", order_by).filter("passed")
 
 
+def dataset_cards(cleaned: DataFrame, split: DataFrame, name: str, source: str, scope: str | None = None) -> DataFrame:
+    """Counts of a run: one card, or with ``scope`` one for each of its values, even if nothing of it survives."""
+    within = [scope] if scope else []
+    read = cleaned.select(*within, F.lit(1).alias("read"), F.col("passed").cast("int").alias("passed"), F.lit(None).cast("string").alias("split"))
+    kept = split.select(*within, F.lit(0).alias("read"), F.lit(0).alias("passed"), "split")
+
+    def total(c: F.Column) -> F.Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("long")
+
+    sizes = [F.count_if(F.col("split") == s).alias(s) for s in SPLITS]
+    return read.unionByName(kept).groupBy(*within).agg(
+        (F.col(scope) if scope else F.lit(name)).alias("name"), F.lit(source).alias("source"),
+        total(F.col("read")).alias("num_total"), total(F.col("passed")).alias("num_after_filter"),
+        F.count("split").alias("num_after_dedup"), F.struct(*sizes).alias("splits"),
+    ).drop(*within)
+
+
 def curate(df: DataFrame, metric: str = "ratio", threshold: float | None = None, key: str = "seq",
-           content: str = "content", name: str = "dataset", source: str = "") -> Curated:
-    """Run the whole curation on a DataFrame whose unique ``key`` gives the order."""
-    spark = df.sparkSession
-    columns = df.columns
+           content: str = "content", name: str = "dataset", source: str = "", scope: str | None = None) -> Curated:
+    """Run the whole curation on a DataFrame whose unique ``key`` gives the order.
+
+    With ``scope``, the rows of each value of that column (never null) are curated and split on their
+    own, all in one run; only the ``ratio`` metric supports that.
+    """
+    within = [scope] if scope else []
     cleaned = materialize(cleaned_rows(df, content))
-    unique = exact_dedup(cleaned.filter("passed"), "text", (key,))
-    unique = materialize(unique)
-    population = unique.select(F.col(key).alias("seq"), "text")
-    edges = neardup.pairs_for(population, metric, threshold)
-    kept = greedy_survivors(unique.withColumnRenamed(key, "seq") if key != "seq" else unique, edges)
-    if key != "seq":
-        kept = kept.withColumnRenamed("seq", key)
-    kept = materialize(kept)
-    split = materialize(split_assign(kept, (key,)))
-    counts = cleaned.agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("passed")).alias("after_filter")).first()
-    per_split = {r["split"]: r["n"] for r in split.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    sizes = [int(per_split.get(s, 0)) for s in SPLITS]
-    card = spark.createDataFrame(
-        [(name, source, int(counts["total"]), int(counts["after_filter"]), sum(sizes), tuple(sizes))], CARD_SCHEMA
-    )
-    published = [F.col("text").alias(c) if c == content else F.col(c) for c in columns]
-    return Curated(cleaned, split, split.select(*published, "split"), card)
+    digests = cleaned.where("passed").select(key, *within, F.sha2("text", 256).alias("_digest"))
+    unique = materialize(first_of_each(digests, [*within, "_digest"], [key]).select(F.col(key).alias("seq"), *within))
+    texts = cleaned.select(F.col(key).alias("seq"), "text")
+    signed = None
+    if metric == "ratio":
+        signed = materialize(ratio.sign(texts.join(unique, "seq"), scope=scope))
+        removed = ratio.near_copies(signed, texts, 0.9 if threshold is None else threshold)
+    elif metric == "jaccard" and not scope:
+        removed = dropped_by_earlier_kept(neardup.jaccard_pairs(texts.join(unique, "seq"), 0.5 if threshold is None else threshold))
+    else:
+        raise ValueError(f"unknown similarity metric {metric!r}" if metric != "jaccard" else "jaccard has no scopes")
+    split = materialize(split_assign(unique.join(removed, "seq", "left_anti"), ("seq",), within=within))
+    survivors = materialize(cleaned.join(split.select(F.col("seq").alias(key), "split"), key))
+    published = [F.col("text").alias(c) if c == content else F.col(c) for c in df.columns]
+    card = materialize(dataset_cards(cleaned, split, name, source, scope))
+    return Curated(cleaned, survivors, survivors.select(*published, "split"), card, signed)
 
 
 def write_outputs(result: Curated, out_dir: str, key: str = "seq", hidden: tuple[str, ...] = ()) -> None:
@@ -162,13 +177,6 @@ def normalize_whitespace_job(spark: SparkSession, root: str) -> DataFrame:
     return _records(spark, root).select("seq", normalize_whitespace(F.col("content")).alias("text"))
 
 
-def fix_formatting_job(spark: SparkSession, root: str) -> DataFrame:
-    """Typography-normalised cleaned text of every record."""
-    from textsieve.functions.text import fix_formatting
-
-    return clean_content(_records(spark, root)).select("seq", fix_formatting(F.col("text")).alias("text"))
-
-
 def filter_min_length_job(spark: SparkSession, root: str) -> DataFrame:
     """Records whose cleaned content has at least 100 characters."""
     from textsieve.operators.quality import filter_min_length
@@ -204,7 +212,7 @@ def _population(spark: SparkSession, root: str) -> DataFrame:
 
 def near_dup_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Pairs whose difflib ratio (later against earlier) reaches 0.9."""
-    return neardup.ratio_pairs(_population(spark, root), 0.9)
+    return ratio.ratio_pairs(_population(spark, root), 0.9)
 
 
 def near_dup_pairs_jaccard(spark: SparkSession, root: str) -> DataFrame:
@@ -220,10 +228,37 @@ def approx_near_dup_pairs(spark: SparkSession, root: str) -> DataFrame:
 def fuzzy_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Rows kept by the greedy ratio rule (only kept rows eliminate later ones)."""
     pop = _population(spark, root)
-    return greedy_survivors(pop, neardup.ratio_pairs(pop, 0.9)).select("seq", "text")
+    return pop.join(ratio.near_copies(materialize(ratio.sign(pop)), pop), "seq", "left_anti").select("seq", "text")
 
 
 def fuzzy_dedup_jaccard(spark: SparkSession, root: str) -> DataFrame:
     """Rows kept by the greedy Jaccard rule."""
     pop = _population(spark, root)
     return greedy_survivors(pop, neardup.jaccard_pairs(pop, 0.5)).select("seq", "text")
+
+
+def curation_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """For every record whether curation kept it and, if not, which rule removed it and which record it copies."""
+    return outcomes(curate(_records(spark, root)))
+
+
+def outcomes(result: Curated, threshold: float = 0.9) -> DataFrame:
+    """seq, outcome and copy_of for every row of a run under the ratio rule, ordered by seq.
+
+    An exact copy names the first row with its text, even one that was itself removed as a near copy; a near
+    copy the first kept row that it matches. Only removed rows are compared, and only with kept ones.
+    """
+    rows = result.cleaned.select("seq", "passed", length_ok(F.col("text")).alias("_long"), F.sha2("text", 256).alias("_digest"))
+    first = rows.where("passed").groupBy("_digest").agg(F.min("seq").alias("_first"))
+    kept = result.survivors.select("seq")
+    texts = result.cleaned.select("seq", "text")
+    removed = result.signed.join(kept, "seq", "left_anti")
+    matches = ratio.ratio_matches(removed, result.signed.join(kept, "seq", "left_semi"), texts, threshold)
+    matches = matches.groupBy(F.col("later_seq").alias("seq")).agg(F.min("earlier_seq").alias("_kept"))
+    told = rows.join(first, "_digest", "left").join(matches, "seq", "left")
+    outcome = (
+        F.when(~F.col("_long"), "too_short").when(~F.col("passed"), "symbols")
+        .when(F.col("seq") != F.col("_first"), "exact_copy").when(F.col("_kept").isNotNull(), "near_copy").otherwise("kept")
+    )
+    copy_of = F.when(F.col("outcome") == "exact_copy", F.col("_first")).when(F.col("outcome") == "near_copy", F.col("_kept"))
+    return told.withColumn("outcome", outcome).select("seq", "outcome", copy_of.alias("copy_of"))
