@@ -310,6 +310,13 @@ def test_notices_of_two_lines_and_between_blank_lines_go(spark):
     assert [got[i] for i in range(11, 15)] == [f"Tale {i}\n\n\nstops {i * 7}" for i in range(1, 5)]
 
 
+def test_tables_and_refrains_of_one_document_stay(spark):
+    table_rows = "\n".join(f"Measured at noon, station north: {i} degrees\nremark {i * i}" for i in range(10, 50))
+    poem = "\n".join(f"Verse {i} tells of {i * 7} ships\nAnd the river runs on to the sea" for i in range(5))
+    told = [(1, table_rows), (2, poem), (3, poem), (4, "Nothing to see here")]
+    assert shortened(spark, told) == dict(told)
+
+
 def test_altered_copies_keep_their_lines(spark):
     lines = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(9)]
     told = [(i, "\n".join([*lines[: i % 9], hashlib.sha256(f"new {i}".encode()).hexdigest(), *lines[i % 9 + 1 :]])) for i in range(36)]
@@ -359,6 +366,19 @@ def test_article_text(spark):
     assert main_text.main_text(pages.limit(0)).count() == 0
 
 
+def test_names_of_wrappers_do_not_cost_the_article():
+    story = "<p>A long story about the river and all that it carries to the sea</p><p>It goes on</p>"
+    kept = (["A long story about the river and all that it carries to the sea", "It goes on"])
+    for page in (
+        f"<div class='layout has-sidebar'><article>{story}</article><div class='sidebar'>Links</div></div>",
+        f"<div class='no-ads'><main>{story}</main></div><p>{'Other text ' * 30}</p>",
+        f"<form id='aspnetForm'><article>{story}</article></form>",
+        f"<main><section class='social science'>{story}</section><div class='share social'>Tell others</div></main>",
+        f"<article>{story}<div class='commentlist'><p>{'Great read! ' * 50}</p></div></article><form>Your name</form>",
+    ):
+        assert main_text.blocks_of(page) == (kept, True), page
+
+
 def test_copied_pages_and_reprinted_stories_keep_their_text(spark):
     story = [f"Part {i} of a story that is long enough to be told from any other" for i in "abc"]
     footer = ["We and our partners keep a few files on your device", "Write to our office if you would like to know more"]

@@ -162,13 +162,13 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
 
 
 def _with_company(places: DataFrame) -> DataFrame:
-    """The frequent lines (those with a number of places) with the lines next to them and next to their block.
+    """The frequent lines (those with a number of texts) with the lines next to them and next to their block.
 
     own_text tells whether the document has enough lines of its own not to be an altered copy: more
     than a third of its lines, or more than half of its letters.
     """
     document = Window.partitionBy("key")
-    rare = F.when(F.col("places").isNull(), F.col("line_id"))
+    rare = F.when(F.col("texts").isNull(), F.col("line_id"))
     found = places
     for side, order in (("before", F.col("n")), ("behind", F.col("n").desc())):
         passed = document.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -176,7 +176,7 @@ def _with_company(places: DataFrame) -> DataFrame:
     own_lines, own_letters = F.count(rare).over(document), F.sum(F.when(rare.isNotNull(), F.col("size")).otherwise(0)).over(document)
     found = found.withColumn("own_text", (3 * own_lines > F.count("*").over(document)) | (2 * own_letters > F.sum("size").over(document)))
     sides = [F.coalesce(f"{x}_{a}", f"{x}_{b}", F.lit(0)).alias(f"{x}_{a}") for x in ("next", "block") for a, b in (("before", "behind"), ("behind", "before"))]
-    return found.where("places is not null").select("key", "doc_id", "n", "kind", "own_text", *sides)
+    return found.where("texts is not null").select("key", "doc_id", "n", "kind", "own_text", *sides)
 
 
 def _in_new_company(places: DataFrame, least_documents: int) -> DataFrame:
@@ -188,7 +188,8 @@ def _in_new_company(places: DataFrame, least_documents: int) -> DataFrame:
     def mostly_new(x: str) -> Column:
         return 3 * F.least(F.count_distinct(f"{x}_before"), F.count_distinct(f"{x}_behind")) > 2 * F.count("*")
 
-    lines = places.groupBy("kind").agg(F.min(F.struct("doc_id", "n")).alias("first"), mostly_new("next").alias("new_lines"))
+    new_lines = mostly_new("next") & (F.count_distinct("key") >= least_documents)
+    lines = places.groupBy("kind").agg(F.min(F.struct("doc_id", "n")).alias("first"), new_lines.alias("new_lines"))
     blocks = places.where("own_text").groupBy("kind", "block_before", "block_behind").agg(F.min("key").alias("key")).groupBy("kind").agg((mostly_new("block") & (F.count_distinct("key") >= least_documents)).alias("new_blocks"))
     return lines.join(blocks, "kind", "left").where("new_lines or new_blocks").select("kind", "first")
 
@@ -198,7 +199,8 @@ def remove_boilerplate_lines(docs: DataFrame, edits: int = 2, least_documents: i
 
     docs has doc_id and text. Lines, cut at line feeds, are of one kind if they are equal or linked by
     steps of at most `edits` edits. Equal texts count as one, however often they were copied. A kind
-    with at least `least_documents` places is frequent. It goes if more than two thirds of its places differ in the line before, and as many in the line behind.
+    that stands in at least `least_documents` different texts is frequent; a refrain or the rows of a table in
+    one document are not. It goes if more than two thirds of its places differ in the line before, and as many in the line behind.
     Blank lines are no company. Nor are adjacent frequent lines, so that a notice of several lines is
     judged as one; but documents that consist mostly of frequent lines may be altered copies, and
     don't count for that. At either end of a text the other neighbour counts for the missing one. The
@@ -221,7 +223,7 @@ def remove_boilerplate_lines(docs: DataFrame, edits: int = 2, least_documents: i
         .drop("component")
     )
     places = materialize(places)
-    frequent = materialize(places.groupBy("kind").agg(F.count("*").alias("places")).where(F.col("places") >= least_documents))
+    frequent = materialize(places.groupBy("kind").agg(F.count_distinct("key").alias("texts")).where(F.col("texts") >= least_documents))
     places = materialize(_with_company(places.join(broadcast_if_small(frequent), "kind", "left")))
     boilerplate = materialize(_in_new_company(places, least_documents))
     removed = materialize(

@@ -12,6 +12,7 @@ keep their text, as do passages that marked articles share.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -29,36 +30,38 @@ SHARED_WORDS = 8
 #: Boilerplate of several blocks stands on so many pages of a host at least, and on this share of them.
 LEAST_PAGES, LEAST_SHARE = 3, 0.1
 
-_DROPPED = frozenset("head title script style template noscript nav footer aside form button select textarea svg iframe object dialog menu".split())
+_DROPPED = frozenset("head title script style template noscript nav footer aside button select textarea svg iframe object dialog menu".split())
 _INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _ARTICLE = frozenset(("article", "main"))
 _NOISE_NAMES = frozenset(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer "
-    "footer menu modal nav navbar navigation newsletter notice popup promo related share sidebar social sponsor sponsored subscribe widget".split()
+    "advertisement advertising breadcrumb breadcrumbs consent cookie cookies disclaimer menu modal nav navbar navigation newsletter popup".split()
 )
-_NOISE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
+# Names that also occur on wrappers of a whole page or article ("has-sidebar", "social science").
+_DOUBTFUL_NAMES = frozenset("ad ads advert banner footer notice promo related share sidebar social sponsor sponsored subscribe widget".split())
+_NOISE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu".split())
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, whether in a marked article) for each block outside of dropped elements."""
+    """Collects (text, whether in a marked article, doubtful elements around it) for each block outside of dropped elements."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, bool]] = []
-        self._open: list[tuple[str, bool, bool]] = []
-        self._dropped, self._marked = False, False
+        self.blocks: list[tuple[str, bool, tuple[int, ...]]] = []
+        self.whole: set[int] = set()  # doubtful elements around a main element
+        self._open: list[tuple[str, bool, bool, tuple[int, ...]]] = []
+        self._dropped, self._marked, self._doubts, self._count = False, False, (), 0
         self._text: list[str] = []
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.blocks.append((text, self._marked))
+            self.blocks.append((text, self._marked, self._doubts))
         self._text = []
 
     def _close(self, at: int) -> None:
         del self._open[at:]
-        self._dropped, self._marked = self._open[-1][1:] if self._open else (False, False)
+        self._dropped, self._marked, self._doubts = self._open[-1][1:] if self._open else (False, False, ())
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
@@ -72,9 +75,15 @@ class _Blocks(HTMLParser):
         told = dict(attrs)
         names = {x for k in ("class", "id") for x in (told.get(k) or "").lower().replace("-", " ").replace("_", " ").split()}
         noise = tag in _DROPPED or tag == "header" and not self._marked or told.get("role") in _NOISE_ROLES
-        noise = noise or tag not in _ARTICLE and tag not in ("html", "body") and bool(names & _NOISE_NAMES)
+        if tag not in _ARTICLE and tag not in ("html", "body"):
+            noise = noise or bool(names & _NOISE_NAMES) or any(x.startswith("comment") for x in names)
+            if tag == "form" or names & _DOUBTFUL_NAMES:
+                self._count += 1
+                self._doubts = (*self._doubts, self._count)
+        elif tag == "main":
+            self.whole.update(self._doubts)
         self._dropped, self._marked = self._dropped or noise, self._marked or tag in _ARTICLE
-        self._open.append((tag, self._dropped, self._marked))
+        self._open.append((tag, self._dropped, self._marked, self._doubts))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -95,13 +104,22 @@ class _Blocks(HTMLParser):
 
 
 def blocks_of(html: str) -> tuple[list[str], bool]:
-    """The blocks of a page that may be its article, and whether the page marks them as that."""
+    """The blocks of a page that may be its article, and whether the page marks them as that.
+
+    A form, or an element whose name may mean an advert or a sidebar, goes unless it holds a main element or
+    most of the page's text.
+    """
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser._end_block()
-    marked = [text for text, inside in parser.blocks if inside]
-    return (marked, True) if marked else ([text for text, _ in parser.blocks], False)
+    held: Counter[int] = Counter()
+    for text, _, doubts in parser.blocks:
+        held.update(dict.fromkeys(doubts, len(text)))
+    most = sum(len(text) for text, _, _ in parser.blocks) / 2
+    blocks = [(text, inside) for text, inside, doubts in parser.blocks if all(x in parser.whole or held[x] > most for x in doubts)]
+    marked = [text for text, inside in blocks if inside]
+    return (marked, True) if marked else ([text for text, _ in blocks], False)
 
 
 def _suffix_heads(pages: list[list[str]]) -> list[np.ndarray]:
