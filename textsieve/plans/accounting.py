@@ -58,6 +58,22 @@ def budget_admission(spark: SparkSession, root: str) -> DataFrame:
     return K.budget_admission(priced).select("entry_id", "day", "cost_usd", "status", "admitted_usd")
 
 
+def budget_preadmission(spark: SparkSession, root: str) -> DataFrame:
+    """Which waiting analysis requests may be sent: the most each can cost is reserved against the day's budget.
+
+    Requests that the cache can answer reserve nothing. The others are taken in order of submission.
+    """
+    queue = K.with_cost(
+        table(spark, root, "analysis_queue"), table(spark, root, "price_list"), service=None, input_tokens="prompt_tokens", output_tokens="max_tokens"
+    )
+    queue = C.lookup(queue, C.cache_merge(table(spark, root, "cache_entries")), "analysis")
+    queue = queue.withColumn("estimated_usd", F.col("cost_usd")).withColumn("cost_nano", F.when(F.col("hit"), 0).otherwise(F.col("cost_nano")))
+    placed = global_rank(queue.select("request_key", "submitted_at", "hit", "estimated_usd", "cost_nano"), ["submitted_at", "request_key"], rank_col="place")
+    admitted = K.budget_admission(placed, order="place", ts="submitted_at")
+    status = F.when(F.col("hit"), "cached").otherwise(F.col("status"))
+    return admitted.select("request_key", "day", "estimated_usd", status.alias("status"), F.col("admitted_usd").alias("reserved_usd"))
+
+
 def budget_alerts(spark: SparkSession, root: str) -> DataFrame:
     """First admitted call per day at which admitted spend reaches 8 USD."""
     priced = K.billed_only(_priced_ledger(spark, root))

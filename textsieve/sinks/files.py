@@ -26,17 +26,17 @@ def write_jsonl(df: DataFrame, path: str, order_by: Sequence[str] = ("seq",), mo
 
 
 def write_split_jsonl(df: DataFrame, path: str, order_by: Sequence[str] = ("seq",),
-                      split_col: str = "split", hidden: Sequence[str] = ()) -> None:
+                      split_col: str = "split", hidden: Sequence[str] = (), mode: str = "overwrite") -> None:
     """One JSONL folder per split (``split=train`` ...), rows in order inside each.
 
-    Columns in ``hidden`` may give the order but are not written.
+    Columns in ``hidden`` may give the order but are not written. Mode ``append`` adds to folders written before.
 
     A split without rows still gets a folder that reads as zero rows.
     """
     (
         _ordered(df, order_by, first=[split_col])
         .drop(*hidden)
-        .write.mode("overwrite")
+        .write.mode(mode)
         .option("ignoreNullFields", "false")
         .partitionBy(split_col)
         .json(path)
@@ -57,9 +57,19 @@ def _ensure_split_folders(df: DataFrame, path: str, split_col: str, fmt: str) ->
             empty.write.mode("overwrite").format(fmt).save(folder)
 
 
-def read_split_jsonl(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read split folders back with a fixed schema (the split comes from the folder name)."""
-    return spark.read.schema(schema).json(path)
+def write_scoped_jsonl(df: DataFrame, path: str, cards: DataFrame, scope: str, order_by: Sequence[str] = ("seq",), split_col: str = "split") -> None:
+    """JSONL folders for each scope and split (``topic=a/split=train`` ...), written in one job.
+
+    ``cards`` names every scope; splits without rows get a folder without files.
+    """
+    parts = _ordered(df, [scope, *order_by], first=[scope, split_col])
+    parts.write.mode("overwrite").option("ignoreNullFields", "false").partitionBy(scope, split_col).json(path)
+    jvm, conf = df.sparkSession.sparkContext._jvm, df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(conf)
+    missing = cards.select("name", F.filter(F.array(*[F.when(F.col("splits")[s] == 0, s) for s in SPLITS]), F.isnotnull).alias("empty"))
+    for card in missing.where("size(empty) > 0").toLocalIterator():
+        for name in card["empty"]:
+            fs.mkdirs(jvm.org.apache.hadoop.fs.Path(os.path.join(path, f"{scope}={card['name']}", f"{split_col}={name}")))
 
 
 def write_split_parquet(df: DataFrame, path: str, order_by: Sequence[str] = ("seq",),

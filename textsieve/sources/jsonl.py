@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textsieve.functions.text import SPACE
+from textsieve.session import materialize
 
 TEXT_FIELDS = ("url", "title", "content", "scraped_at")
 NUMBER_FIELDS = ("score",)
@@ -73,16 +74,27 @@ def rejected_lines(lines: DataFrame, keys: Sequence[str] = ("file", "line_no"),
     return out.select(*keys, line)
 
 
-def read_landed_text(spark: SparkSession, path: str) -> DataFrame:
-    """Landed JSONL files as (file, line_no, line), line numbers 1-based with blank lines counted.
+def numbered_in_file(rows: DataFrame, number: str = "line_no") -> DataFrame:
+    """Add the 1-based place of every row in its file to rows just read from files, and the file's URI as ``file``.
 
-    Each file is read whole (``wholetext``) so numbering needs no ordering
-    across tasks; JSONL landing files are bounded in size by the writer.
+    A file may be read in many splits: each counts its own rows, and starts after the counts of those before it. So
+    the numbers don't depend on how files are cut, and no file has to fit into a task.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
-        F.input_file_name().alias("file"), F.col("value").alias("_body")
-    )
-    exploded = files.select(
-        "file", F.posexplode(F.split(F.regexp_replace("_body", r"\n$", ""), "\n", -1)).alias("_i", "line")
-    )
-    return exploded.select("file", (F.col("_i") + 1).cast("long").alias("line_no"), "line")
+    told = rows.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_id"))
+    told = materialize(told)
+    splits = told.groupBy("file", "_start").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    place = F.col("_before") + F.col("_id") - F.col("_first") + 1
+    return told.join(splits, ["file", "_start"]).withColumn(number, place).drop("_start", "_id", "_first", "_before")
+
+
+def read_jsonl_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all ``.jsonl`` files under a folder: file (its path below the folder), line_no and line.
+
+    Only line feeds end a line; blank lines count.
+    """
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.jsonl").text(folder)
+    numbered = numbered_in_file(lines.withColumnRenamed("value", "line"))
+    below = F.substring_index(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))), f"/{folder.rstrip('/').rsplit('/', 1)[-1]}/", -1)
+    return numbered.select(below.alias("file"), "line_no", "line")
