@@ -70,6 +70,12 @@ def test_fix_formatting_idempotent(spark):
     assert one(spark, T.fix_formatting, once) == once
 
 
+def test_fix_formatting_leaves_nothing_over(spark):
+    told = {"&amp;amp;amp;": "&", "&amp;ldquo;": '"', "&amp;lt;b&amp;gt;": "<b>", "a; b &c; d": "a; b &c; d", "x&amp;#8203;y &amp;nbsp; z": "xy z"}
+    for text, fixed in told.items():
+        assert one(spark, T.fix_formatting, text) == fixed and one(spark, T.fix_formatting, fixed) == fixed
+
+
 def test_word_count(spark):
     assert one(spark, T.word_count, "  two words ") == 2
     assert one(spark, T.word_count, None) == 0

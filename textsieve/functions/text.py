@@ -8,6 +8,7 @@ whole-stage code generation) no matter how large the table is.
 from __future__ import annotations
 
 import html.entities
+import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,10 +60,9 @@ ENTITY_NAMES = list(
 
 
 def _named_entity_map() -> Column:
-    pairs = []
-    for name in ENTITY_NAMES:
-        pairs += [F.lit("&" + name + ";"), F.lit(html.entities.html5[name + ";"])]
-    return F.create_map(*pairs)
+    # One literal that the optimizer reads once, instead of one expression for each of two thousand names.
+    named = {"&" + name + ";": html.entities.html5[name + ";"] for name in ENTITY_NAMES}
+    return F.from_json(F.lit(json.dumps(named)), "map<string,string>")
 
 
 def decode_entities(c: Column) -> Column:
@@ -155,13 +155,23 @@ DOUBLE_QUOTES = "\u201c\u201d\u201e\u201f"
 ZERO_WIDTH = "[\u200b\u200c\u200d\ufeff]"
 
 
-def fix_formatting(c: Column) -> Column:
-    """Straight quotes, no zero-width characters, remaining entities decoded once,
-    whitespace collapsed. Idempotent on its own output."""
-    t = F.coalesce(c, F.lit(""))
-    t = F.translate(t, SINGLE_QUOTES + DOUBLE_QUOTES, "'" * len(SINGLE_QUOTES) + '"' * len(DOUBLE_QUOTES))
-    t = F.regexp_replace(t, ZERO_WIDTH, "")
-    t = decode_entities(t)
+def _formatted_once(t: Column) -> Column:
     t = F.translate(t, SINGLE_QUOTES + DOUBLE_QUOTES, "'" * len(SINGLE_QUOTES) + '"' * len(DOUBLE_QUOTES))
-    t = F.regexp_replace(t, ZERO_WIDTH, "")
-    return normalize_whitespace(t)
+    return normalize_whitespace(decode_entities(F.regexp_replace(t, ZERO_WIDTH, "")))
+
+
+def fix_formatting(c: Column) -> Column:
+    """Straight quotes, no zero-width characters, no entities, whitespace collapsed; null gives ''.
+
+    Repeated until the text no longer changes, so that nothing a decoded entity brings to light is left over. Every
+    pass but the last decodes an entity or removes what the one before decoded, which bounds their number.
+    """
+    first = _formatted_once(F.coalesce(c, F.lit("")))
+    passes = F.sequence(F.lit(0), 2 * F.regexp_count(first, F.lit(";")) + 1)
+    state = F.struct(first.alias("text"), F.lit(False).alias("done"))
+
+    def again(told: Column) -> Column:
+        # The array keeps the new text in one place, so that it is computed once.
+        return F.get(F.transform(F.array(_formatted_once(told["text"])), lambda new: F.struct(new.alias("text"), (new == told["text"]).alias("done"))), F.lit(0))
+
+    return F.aggregate(passes, state, lambda told, _: F.when(told["done"], told).otherwise(again(told)), lambda told: told["text"])

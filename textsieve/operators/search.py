@@ -228,8 +228,3 @@ def bm25_search(topics: DataFrame, corpus: DataFrame, key: str = "seq", content:
 def invalid_limits(topics: DataFrame) -> DataFrame:
     """Topics whose max_results is negative: requests that are errors."""
     return topics.filter(F.col("max_results") < 0)
-
-
-def latest_per(df: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
-    w = Window.partitionBy(*key).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")

@@ -116,7 +116,8 @@ def topic_slug_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def topic_search(spark: SparkSession, root: str) -> DataFrame:
-    """BM25 ranking of the record corpus for every requested topic."""
+    """BM25 ranking of the record corpus for every requested topic; topics with a negative limit are written out as invalid."""
+    S.invalid_limits(table(spark, root, "topics")).write.parquet(scratch_path(spark, "invalid-topics"))
     return S.bm25_search(table(spark, root, "topics"), table(spark, root, "raw_records"))
 
 

@@ -15,7 +15,7 @@ from textsieve.operators.ordering import global_rank
 from textsieve.plans.curation import curate, write_outputs
 from textsieve.session import scratch_path
 from textsieve.sinks import files
-from textsieve.sources.jsonl import rejected_lines, scan_records
+from textsieve.sources.jsonl import numbered_in_file, rejected_lines, scan_records, with_other_fields
 from textsieve.sources.tables import table
 
 
@@ -164,12 +164,38 @@ def jsonl_rejects(spark: SparkSession, root: str) -> DataFrame:
     return rejected_lines(_lines(spark, root))
 
 
+def export_jsonl_full(spark: SparkSession, root: str) -> DataFrame:
+    """Landed records as CSV with every field that any of them holds, read back with the line each row came from.
+
+    ``other`` lists a row's non-empty cells beyond the six leading columns, by name.
+    """
+    keys = ["_file", "_line_no"]
+    records = scan_records(_lines(spark, root), keys=("file", "line_no", "line")).withColumnsRenamed({"file": keys[0], "line_no": keys[1]})
+    ranked = global_rank(P.project_full(with_other_fields(records).drop("line"), keep=keys), keys, rank_col="_place")
+    fields = [c for c in ranked.columns if c not in (*keys, "_place")]
+    path = scratch_path(spark, "csv-full")
+    if not files.write_csv(ranked.select(fields), path):
+        fields, back = list(P.LEADING_FULL), ranked.select(F.struct(*P.LEADING_FULL).alias("row"), "_place")
+    else:
+        schema = ", ".join(f"`{c}` {'double' if c == 'score' else 'string'}" for c in fields)
+        read = files.read_csv(spark, path, schema)
+        # Part files are written in order, and so are the rows within each.
+        numbered = numbered_in_file(read.select(F.struct(*[F.col(f"`{c}`") for c in fields]).alias("row"), "_metadata"), "_n")
+        back = global_rank(numbered, ["file", "_n"], rank_col="_place").select("row", "_place")
+    cells = [F.struct(F.lit(c).alias("name"), F.col("row")[c].alias("value")) for c in sorted(fields) if c not in P.LEADING_FULL]
+    other = F.array(*cells).cast("array<struct<name:string,value:string>>")
+    return ranked.select(*keys, "_place").join(back, "_place").select(
+        F.col("_file").alias("file"), F.col("_line_no").alias("line_no"), *[F.col("row")[c].alias(c) for c in P.LEADING_FULL],
+        F.filter(other, lambda cell: F.coalesce(cell["value"], F.lit("")) != "").alias("other"),
+    )
+
+
 def curate_landed_files(spark: SparkSession, root: str) -> DataFrame:
     """Curation straight from landed lines, ordered by (file, line_no), Jaccard near-dup rule."""
     lines = _lines(spark, root)
     run = scratch_path(spark, "curate-landed")
     rejected_lines(lines).write.mode("overwrite").parquet(os.path.join(run, "rejects"))
-    records = scan_records(lines)
+    records = with_other_fields(scan_records(lines, keys=("file", "line_no", "line"))).drop("line")
     keyed = global_rank(records, ["file", "line_no"], rank_col="_order")
     result = curate(keyed, metric="jaccard", key="_order", source="landed_lines")
     write_outputs(result, run, key="_order", hidden=("_order",))

@@ -45,13 +45,13 @@ def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
         F.least(F.floor(F.col("score") * 10), F.lit(9)).cast("int").cast("string")
     )
     scores = r.groupBy(bucket.alias("label")).agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit("score").alias("kind"), "label", "n", (F.col("n") / total).alias("value")
+        F.lit("score").alias("kind"), "label", "n", F.lit(None).cast("double").alias("value")
     )
     hosts = r.groupBy(F.col("_host").alias("label")).agg(F.count(F.lit(1)).alias("n")).select(
         F.lit("host").alias("kind"), "label", "n", (F.col("n") / total).alias("value")
     )
     days = r.groupBy(F.col("_day").alias("label")).agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit("day").alias("kind"), "label", "n", (F.col("n") / total).alias("value")
+        F.lit("day").alias("kind"), "label", "n", F.lit(None).cast("double").alias("value")
     )
     return length.unionByName(scores).unionByName(hosts).unionByName(days)
 

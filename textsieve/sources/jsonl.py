@@ -11,6 +11,7 @@ adds an element. Blank lines are neither records nor rejects.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -74,6 +75,21 @@ def rejected_lines(lines: DataFrame, keys: Sequence[str] = ("file", "line_no"),
     return out.select(*keys, line)
 
 
+def with_other_fields(records: DataFrame, line: str = "line") -> DataFrame:
+    """Add a column for every field that any record line holds besides the usual five.
+
+    Types come from all records; where they disagree, the column is text. Fields keep their nesting.
+    """
+    found = records.agg(F.schema_of_variant_agg(F.try_parse_json(line)).alias("s")).first()["s"]
+    if not found or not found.startswith("OBJECT<"):
+        return records
+    words = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING"}
+    ddl = re.sub(r"`[^`]*`|\b(?:OBJECT(?=<)|VARIANT\b|VOID\b)(?!:)", lambda m: words.get(m[0], m[0]), found)
+    fields = records.select(F.from_json(F.lit("{}"), ddl).alias("all")).schema["all"].dataType.names
+    told = records.withColumn("_all", F.from_json(line, ddl))
+    return told.select(*records.columns, *[F.col("_all").getField(n).alias(n) for n in fields if n not in RECORD_COLUMNS])
+
+
 def numbered_in_file(rows: DataFrame, number: str = "line_no") -> DataFrame:
     """Add the 1-based place of every row in its file to rows just read from files, and the file's URI as ``file``.
 

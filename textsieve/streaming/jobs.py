@@ -126,7 +126,10 @@ def stream_csv_export(spark: SparkSession, root: str) -> DataFrame:
 def stream_cache_merge(spark: SparkSession, root: str) -> DataFrame:
     """Cache writes applied to a snapshot per micro-batch, highest version winning."""
     run = scratch_path(spark, "stream-cache")
-    writes = arrivals_stream(spark, table(spark, root, "cache_entries"), ["version"], run)
+    entries = table(spark, root, "cache_entries")
+    # Read back by schema: a namespace such as "007" would otherwise turn into a number.
+    schema = entries.select(*C.SNAPSHOT_COLUMNS).schema
+    writes = arrivals_stream(spark, entries, ["version"], run)
     snapshots = os.path.join(run, "snapshot")
     latest = {"path": None}
 
@@ -138,7 +141,7 @@ def stream_cache_merge(spark: SparkSession, root: str) -> DataFrame:
         target = _batch_dir(snapshots, batch_id)
         previous = sorted(p for p in _list_dirs(spark, snapshots) if p < os.path.basename(target))
         if previous:
-            base = spark.read.parquet(os.path.join(snapshots, previous[-1]))
+            base = spark.read.schema(schema).parquet(os.path.join(snapshots, previous[-1]))
             merged = C.upsert(base, batch)
         else:
             merged = C.cache_merge(batch)
@@ -148,9 +151,8 @@ def stream_cache_merge(spark: SparkSession, root: str) -> DataFrame:
     _run(updates.writeStream.outputMode("update").foreachBatch(each), os.path.join(run, "checkpoint"))
     final = sorted(_list_dirs(spark, snapshots))
     if not final:
-        return spark.createDataFrame([], "namespace string, key string, version bigint, value string, "
-                                         "written_at timestamp_ntz")
-    return spark.read.parquet(os.path.join(snapshots, final[-1])).select(*C.SNAPSHOT_COLUMNS)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(os.path.join(snapshots, final[-1])).select(*C.SNAPSHOT_COLUMNS)
 
 
 def _list_dirs(spark: SparkSession, path: str) -> list[str]:
