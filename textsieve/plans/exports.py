@@ -184,8 +184,13 @@ def export_jsonl_full(spark: SparkSession, root: str) -> DataFrame:
         back = global_rank(numbered, ["file", "_n"], rank_col="_place").select("row", "_place")
     cells = [F.struct(F.lit(c).alias("name"), F.col("row")[c].alias("value")) for c in sorted(fields) if c not in P.LEADING_FULL]
     other = F.array(*cells).cast("array<struct<name:string,value:string>>")
+
+    def text_or_empty(name: str) -> F.Column:
+        cell = F.col("row")[name]
+        return cell if name == "score" else F.coalesce(cell, F.lit(""))
+
     return ranked.select(*keys, "_place").join(back, "_place").select(
-        F.col("_file").alias("file"), F.col("_line_no").alias("line_no"), *[F.col("row")[c].alias(c) for c in P.LEADING_FULL],
+        F.col("_file").alias("file"), F.col("_line_no").alias("line_no"), *[text_or_empty(c).alias(c) for c in P.LEADING_FULL],
         F.filter(other, lambda cell: F.coalesce(cell["value"], F.lit("")) != "").alias("other"),
     )
 
