@@ -5,9 +5,11 @@ import os
 import random
 import re
 import struct
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from textsieve.llm import (
@@ -74,6 +76,18 @@ def test_repeated_passages_go(docs, rows, empty):
     assert substring_dedup.repeated_passages(empty).count() == 0
 
 
+def test_repeated_passages_go_whatever_the_number_of_buckets(docs, monkeypatch):
+    whole = sorted(map(tuple, substring_dedup.repeated_passages(docs).collect()))
+    monkeypatch.setattr(substring_dedup, "BUCKET_WINDOWS", 40)
+    assert sorted(map(tuple, substring_dedup.repeated_passages(docs).collect())) == whole
+
+
+@pytest.mark.parametrize("starts", [[], [0], [3, 70_000], [5, 80_000, 80_001, 2_000_000]])
+def test_gaps_between_windows_survive_packing(starts):
+    packed = substring_dedup._packed_gaps(np.array(starts, np.int64))
+    assert substring_dedup._unpacked_gaps(packed, len(starts)).tolist() == starts
+
+
 def test_near_duplicate_groups_equal_all_pairs(docs, rows, empty):
     sets = {}
     for i, t in texts(rows).items():
@@ -162,6 +176,30 @@ def test_language_of_held_out_documents(spark, data_dir, empty):
     assert language_id.predicted_languages(empty).count() == 0
 
 
+def test_text_vectors_sum_the_products_of_rotated_letters():
+    texts = ["Ab c", "", "42", "x" * 3, "été"]
+    got = language_id.text_vectors(texts, language_id._is_letter())
+    for text, vector in zip(texts, got, strict=True):
+        letters = f" {text.lower()} " if any(c.isalpha() for c in text) else ""
+        own = [language_id._letter(ord(c)).astype(int) for c in letters]
+        total = sum((np.roll(a, 2) * np.roll(b, 1) * c for a, b, c in zip(own, own[1:], own[2:], strict=False)), np.zeros(language_id.SIZE))
+        assert vector @ total >= 0.98 * np.linalg.norm(total)
+        assert bool(vector.any()) == bool(own)
+
+
+def test_scripts_with_thousands_of_letters_need_little_memory():
+    # Made-up strings of ideographs: nearly every run of three letters is new.
+    letters = np.random.default_rng(1).integers(0x4E00, 0x9000, (400, 1600))
+    texts = ["".join(map(chr, row)) for row in letters]
+    is_letter = language_id._is_letter()
+    tracemalloc.start()
+    vectors = language_id.text_vectors(texts, is_letter)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert vectors.any(1).all()
+    assert peak < 300_000_000
+
+
 def test_texts_without_letters_have_no_language(docs):
     got = {r.doc_id: r for r in language_id.predicted_languages(docs).collect()}
     assert {got[i].lang_pred for i in (-1, -2, -3)} == {"und"} and all(0 <= r.score <= 1 for r in got.values())

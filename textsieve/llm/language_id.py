@@ -20,6 +20,8 @@ from textsieve.llm import hashing
 SIZE = 512
 UNKNOWN = "und"
 _TEXTS_AT_ONCE = 400
+#: Distinct letter runs whose vectors are held at once; scripts with thousands of letters have millions of runs.
+_RUNS_AT_ONCE = 4096
 _LETTERS: dict[int, np.ndarray] = {}
 
 
@@ -48,12 +50,23 @@ def text_vectors(texts: list[str], is_letter: np.ndarray) -> np.ndarray:
     codes = number[codes]
     if len(codes) < 3:
         return np.zeros((len(texts), SIZE), np.float32)
-    runs, at = np.unique((codes[:-2] * len(alphabet) + codes[1:-1]) * len(alphabet) + codes[2:], return_inverse=True)
+    triples = (codes[:-2] * len(alphabet) + codes[1:-1]) * len(alphabet) + codes[2:]
+    within = owner[2:] == owner[1:-1]  # a run over the space between two texts belongs to neither
+    triples, of_text = triples[within], np.maximum(owner[1:-1][within], 0)
+    order = np.argsort(triples)
+    triples, of_text = triples[order], of_text[order]
+    begins = np.flatnonzero(np.diff(triples, prepend=-1))
+    runs, ends = triples[begins], np.append(begins, len(triples))
     letters = np.stack([_letter(int(c)) for c in alphabet])
-    a, b, c = runs // len(alphabet) ** 2, runs // len(alphabet) % len(alphabet), runs % len(alphabet)
-    vectors = (np.roll(letters, 2, 1)[a] * np.roll(letters, 1, 1)[b] * letters[c]).astype(np.float32)
-    counts = np.bincount(np.maximum(owner[1:-1], 0) * len(runs) + at, minlength=len(texts) * len(runs)).reshape(len(texts), -1)
-    out = counts.astype(np.float32) @ vectors
+    second, first = np.roll(letters, 1, 1), np.roll(letters, 2, 1)
+    out = np.zeros((len(texts), SIZE), np.float32)
+    for i in range(0, len(runs), _RUNS_AT_ONCE):
+        part = runs[i : i + _RUNS_AT_ONCE]
+        a, b, c = part // len(alphabet) ** 2, part // len(alphabet) % len(alphabet), part % len(alphabet)
+        places = np.diff(ends[i : i + len(part) + 1])
+        at = of_text[ends[i] : ends[i + len(part)]] * len(part) + np.repeat(np.arange(len(part)), places)
+        counts = np.bincount(at, minlength=len(texts) * len(part)).reshape(len(texts), -1)
+        out += counts.astype(np.float32) @ (first[a] * second[b] * letters[c]).astype(np.float32)
     some = np.bincount(np.maximum(owner, 0), weights=codes != number[32], minlength=len(texts)) > 0
     return np.where(some[:, None], out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9), 0)
 
@@ -77,15 +90,20 @@ def _summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"lang": list(total), "total": [v.tolist() for v in total.values()]})
 
 
-def learn_profiles(labelled: DataFrame, most: int = 20_000) -> dict[str, np.ndarray]:
+def learn_profiles(labelled: DataFrame, most: int = 5_000) -> dict[str, np.ndarray]:
     """A profile per language from documents (doc_id, text, lang) with a known lang.
 
-    About `most` documents are drawn by a hash of doc_id where there are more; a few thousand per
-    language settle the profiles. The result has one vector per language.
+    About `most` documents of each language are drawn by a hash of doc_id where it has more, which
+    settles its profile; a rare language keeps all of its documents. The result has one vector per
+    language.
     """
     known = labelled.where("text is not null and lang is not null")
-    share = min(1.0, most / max(1, known.count()))
-    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    share = F.lit(1.0)
+    for lang, size in sizes.items():
+        if size > most:
+            share = F.when(F.col("lang") == lang, most / size).otherwise(share)
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
     sums = drawn.select(hashing.utf8("text"), "lang").mapInPandas(_summed, "lang string, total array<double>")
     rows = sums.select("lang", F.posexplode("total")).groupBy("lang", "pos").agg(F.sum("col").alias("value")).collect()
     out: dict[str, np.ndarray] = {lang: np.zeros(SIZE) for lang in sorted({r["lang"] for r in rows})}

@@ -4,9 +4,12 @@ Every window of a fixed number of words gets a Rabin-Karp hash. The hashes are d
 buckets by value and counted there; windows that occur again, in the same document or
 another, are merged into maximal intervals and their words removed.
 
-What travels through the shuffle is six bytes of hash and a small gap per window. A window
-that a task sees again among the texts it handles together is sent once, so a passage that
-fills a third of the corpus does not fill a bucket.
+What travels through the shuffle is the hash of each window and a small gap. A window that a
+task sees again among the texts it handles together is sent once, so a passage that fills a
+third of the corpus does not fill a bucket.
+
+Equal hashes count as equal windows. A hash has 64 bits, so a window that is unique among n is
+taken for a repeated one with a chance of n / 2**64: once in four billion at 30 GB of text.
 """
 
 from __future__ import annotations
@@ -21,19 +24,23 @@ from pyspark.sql import functions as F
 
 from textsieve.llm import hashing
 
-#: Windows that one counting group is meant to hold.
-BUCKET_WINDOWS = 250_000
+#: Windows that one counting group is meant to hold. Few large groups keep the rows that carry the hashes long.
+BUCKET_WINDOWS = 1_000_000
 _BYTES_PER_WORD = 6.5
 
 
-def _packed(hashes: np.ndarray) -> bytes:
-    return np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+
+
+def _packed_gaps(starts: np.ndarray) -> bytes:
+    """The distances between rising numbers, in two bytes each if they all fit."""
+    gaps = np.diff(starts, prepend=0)
+    return gaps.astype(np.uint16 if not len(gaps) or gaps.max() < 1 << 16 else np.uint32).tobytes()
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    out = np.zeros((len(data) // 6, 8), np.uint8)
-    out[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
-    return out.view(np.uint64).reshape(-1)
+def _unpacked_gaps(data: bytes, count: int) -> np.ndarray:
+    return np.cumsum(np.frombuffer(data, np.uint16 if len(data) == 2 * count else np.uint32), dtype=np.int64)
 
 
 def _dealt(window: int, buckets: int):
@@ -59,17 +66,15 @@ def _dealt(window: int, buckets: int):
                 known = np.unique(hashes[again])
                 seen = start[again]
                 start, alone = start[~again], hashes[~again]
-                bucket = ((alone >> np.uint64(48)) * np.uint64(buckets) >> np.uint64(16)).astype(np.int64)
+                bucket = _bucket_of(alone, buckets)
                 order = np.argsort(bucket, kind="stable")
                 cut = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                known_cut = np.searchsorted((known >> np.uint64(48)) * np.uint64(buckets) >> np.uint64(16), np.arange(buckets + 1))
+                known_cut = np.searchsorted(_bucket_of(known, buckets), np.arange(buckets + 1))
                 rows = []
-                for b in range(buckets):
+                for b in np.flatnonzero(np.diff(cut) + np.diff(known_cut)):
                     part = order[cut[b] : cut[b + 1]]
                     repeated = known[known_cut[b] : known_cut[b + 1]]
-                    if len(part) or len(repeated):
-                        gaps = np.diff(start[part], prepend=0).astype(np.uint32)
-                        rows.append((b, chunk, _packed(alone[part]), gaps.tobytes(), _packed(repeated), None, None))
+                    rows.append((b, chunk, alone[part].tobytes(), _packed_gaps(start[part]), repeated.tobytes(), None, None))
                 rows.append((chunk % buckets, chunk, None, seen.astype(np.uint32).tobytes(), None, own.tobytes(), words.first.astype(np.int64).tobytes()))
                 yield pd.DataFrame(rows, columns=["bucket", "chunk", "hashes", "gaps", "repeated", "keys", "first"])
 
@@ -81,15 +86,15 @@ def _counted(group: pd.DataFrame) -> pd.DataFrame:
     about = group[group["keys"].notna()]
     rows = [(r.chunk, r.gaps, r.keys, r.first) for r in about.itertuples()]
     dealt = group[group["keys"].isna()]
-    parts = [_unpacked(x) for x in dealt["hashes"]]
+    parts = [np.frombuffer(x, np.uint64) for x in dealt["hashes"]]
     if parts:
-        repeated = [_unpacked(x) for x in dealt["repeated"]]
+        repeated = [np.frombuffer(x, np.uint64) for x in dealt["repeated"]]
         values, counts = np.unique(np.concatenate([*parts, *repeated, *repeated]), return_counts=True)
         found = values[counts > 1]
         if len(found):
             for chunk, part, gaps in zip(dealt["chunk"], parts, dealt["gaps"], strict=True):
                 at = np.minimum(np.searchsorted(found, part), len(found) - 1)
-                hit = np.cumsum(np.frombuffer(gaps, np.uint32))[found[at] == part]
+                hit = _unpacked_gaps(gaps, len(part))[found[at] == part]
                 if len(hit):
                     rows.append((chunk, hit.astype(np.uint32).tobytes(), None, None))
     return pd.DataFrame(rows, columns=["chunk", "starts", "keys", "first"])
