@@ -96,6 +96,26 @@ def test_ledger_streams_do_not_depend_on_files_and_resume(spark, tmp_path, files
     assert {(r.day, r.service): [r.calls, round(r.total_usd * K.NANO)] for r in streaming.read_spend(spark, totals).collect()} == spend
 
 
+def test_ledger_entries_count_once_in_any_order(spark, tmp_path):
+    import random
+
+    rows = [r for r in _made_up_ledger() if r[2] == "analysis"]
+    random.Random(3).shuffle(rows)
+    # Made-up entry ids far apart, below zero and at the edges of a block of the bitmaps.
+    ids = {r[0]: i for r, i in zip(rows, [0, -1, 1, 7, 8, 9, 32_768, 32_769, 65_536, 10**12], strict=False)}
+    rows = [(ids.get(r[0], r[0] + 100_000), *r[1:]) for r in rows]
+    prices = spark.createDataFrame(
+        [("m", "primary", 0.01, 0.03), ("n", "fallback", 0.01, 0.03)],
+        "model string, role string, in_usd_per_1k double, out_usd_per_1k double",
+    )
+    calls = _write_arrivals(spark, rows + rows[:50], str(tmp_path / "incoming"), 0, 4)
+    spend = streaming.read_spend(spark, streaming.track_spend(calls, prices, str(tmp_path / "spend"))).collect()
+    assert sum(r.calls for r in spend) == len(rows)
+    assert round(sum(r.total_usd for r in spend) * K.NANO) == sum(r[4] * 10_000 for r in rows)
+    found = streaming.read_decisions(spark, streaming.track_budget(calls, prices, str(tmp_path / "budget"))).collect()
+    assert sorted(r.entry_id for r in found) == sorted(r[0] for r in rows)
+
+
 def test_stream_cache_merge_equals_batch_merge(spark, root):
     cols = ["namespace", "key", "version", "value"]
     assert _rows(streaming.stream_cache_merge(spark, root), cols) == _rows(accounting.cache_merge(spark, root), cols)
@@ -225,7 +245,8 @@ def test_retry_chain_on_one_hot_key(spark):
     assert got == _fallback_brute_force(rows)
 
 
-def test_budget_admission_and_alerts_on_busy_days(spark):
+@pytest.mark.parametrize("fold_calls", [K.FOLD_CALLS, 24, 0])
+def test_budget_admission_and_alerts_on_busy_days(spark, fold_calls):
     # Made-up priced calls: two busy days that pass the 8 USD alert and the 10 USD budget,
     # with calls over the 0.50 cap, zero-cost calls and a cheap call that still fits late.
     import datetime as dt
@@ -241,7 +262,7 @@ def test_budget_admission_and_alerts_on_busy_days(spark):
             entry += 1
             rows.append((entry, dt.datetime.combine(day, dt.time(0, 0)) + dt.timedelta(minutes=i), c))
     calls = spark.createDataFrame(rows, "entry_id long, ts timestamp, cost_nano long").repartition(4)
-    admission = K.budget_admission(calls)
+    admission = K.budget_admission(calls, fold_calls=fold_calls)
     got = {r.entry_id: (r.status, r.admitted_usd) for r in admission.collect()}
     want, alerts = {}, {}
     for day, day_costs in costs.items():

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsieve.operators import analysis as A
@@ -58,20 +57,26 @@ def budget_admission(spark: SparkSession, root: str) -> DataFrame:
     return K.budget_admission(priced).select("entry_id", "day", "cost_usd", "status", "admitted_usd")
 
 
-def budget_preadmission(spark: SparkSession, root: str) -> DataFrame:
-    """Which waiting analysis requests may be sent: the most each can cost is reserved against the day's budget.
+def reserve(queue: DataFrame, prices: DataFrame, snapshot: DataFrame, free: Column | None = None, spent: DataFrame | None = None) -> DataFrame:
+    """Reserve the most that each waiting request can cost against the budget of its day, in order of submission.
 
-    Requests that the cache can answer reserve nothing. The others are taken in order of submission.
+    Requests that the cache can answer, and those marked by ``free``, reserve nothing. ``spent`` is what days
+    had reserved before. Adds the cached ``value``, ``hit``, ``estimated_usd`` and what ``budget_admission`` adds.
     """
-    queue = K.with_cost(
-        table(spark, root, "analysis_queue"), table(spark, root, "price_list"), service=None, input_tokens="prompt_tokens", output_tokens="max_tokens"
-    )
-    queue = C.lookup(queue, C.cache_merge(table(spark, root, "cache_entries")), "analysis")
-    queue = queue.withColumn("estimated_usd", F.col("cost_usd")).withColumn("cost_nano", F.when(F.col("hit"), 0).otherwise(F.col("cost_nano")))
-    placed = global_rank(queue.select("request_key", "submitted_at", "hit", "estimated_usd", "cost_nano"), ["submitted_at", "request_key"], rank_col="place")
-    admitted = K.budget_admission(placed, order="place", ts="submitted_at")
-    status = F.when(F.col("hit"), "cached").otherwise(F.col("status"))
-    return admitted.select("request_key", "day", "estimated_usd", status.alias("status"), F.col("admitted_usd").alias("reserved_usd"))
+    priced = K.with_cost(queue, prices, service=None, input_tokens="prompt_tokens", output_tokens="max_tokens")
+    looked = C.lookup(priced, snapshot, "analysis")
+    unpaid = F.col("hit") if free is None else F.col("hit") | free
+    looked = looked.withColumn("estimated_usd", F.col("cost_usd")).withColumn("cost_nano", F.when(unpaid, 0).otherwise(F.col("cost_nano")))
+    placed = global_rank(looked, ["submitted_at", "request_key"], rank_col="place")
+    admitted = K.budget_admission(placed, order="place", ts="submitted_at", spent=spent)
+    return admitted.withColumn("status", F.when(F.col("hit"), "cached").otherwise(F.col("status")))
+
+
+def budget_preadmission(spark: SparkSession, root: str) -> DataFrame:
+    """Which waiting analysis requests may be sent: the most each can cost is reserved against the day's budget."""
+    snapshot = C.cache_merge(table(spark, root, "cache_entries"))
+    admitted = reserve(table(spark, root, "analysis_queue"), table(spark, root, "price_list"), snapshot)
+    return admitted.select("request_key", "day", "estimated_usd", "status", F.col("admitted_usd").alias("reserved_usd"))
 
 
 def budget_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -182,14 +187,45 @@ ENRICHED_COLUMNS = (
 )
 
 
-def enrich(records: DataFrame, replies: DataFrame, prices: DataFrame, snapshot: DataFrame) -> DataFrame:
+ANALYSIS_FIELDS = ("summary", "key_points", "topics", "scores", "input_tokens", "output_tokens")
+
+
+def store_results(answers: DataFrame, snapshot: DataFrame, last_entry: int, run_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write a cache snapshot with new answers added, and a ledger of their calls; returns both as read back.
+
+    ``answers`` has one row per request_key: answered_by, the analysis fields, cost_usd and ``at``, the time of the call.
+    Ledger entries are numbered from ``last_entry`` on.
+    """
+    spark = answers.sparkSession
+    ranked = materialize(global_rank(answers, ["request_key"], rank_col="_r"))
+    top = snapshot.agg(F.max("version")).first()[0] or 0
+    writes = ranked.select(
+        F.lit("analysis").alias("namespace"), F.col("request_key").alias("key"), (F.lit(int(top) + 1) + F.col("_r")).alias("version"),
+        F.to_json(F.struct(*ANALYSIS_FIELDS, F.col("answered_by").alias("model"), "cost_usd")).alias("value"),
+        F.col("at").cast(snapshot.schema["written_at"].dataType).alias("written_at"),
+    )
+    cached, ledger = os.path.join(run_dir, "cache_snapshot"), os.path.join(run_dir, "ledger")
+    C.upsert(snapshot, writes).write.partitionBy("namespace").parquet(cached)
+    billed = ranked.select(
+        (F.lit(last_entry + 1) + F.col("_r")).alias("entry_id"), F.col("at").alias("ts"), F.lit("analysis").alias("service"),
+        F.col("answered_by").alias("model"), "request_key", "input_tokens", "output_tokens", "cost_usd",
+    )
+    billed.write.parquet(ledger)
+    return spark.read.schema(snapshot.select(*C.SNAPSHOT_COLUMNS).schema).parquet(cached), spark.read.schema(billed.schema).parquet(ledger)
+
+
+def _last_entry(spark: SparkSession, root: str) -> int:
+    return table(spark, root, "api_ledger").agg(F.max("entry_id")).first()[0] or 0
+
+
+def enrich(records: DataFrame, replies: DataFrame, prices: DataFrame) -> DataFrame:
     """Attach to each record its analysis from stored replies: the latest
     successful reply answers; failures give null fields and 0 tokens."""
     valid = replies.join(records.select(F.col("seq").alias("doc_seq")), "doc_seq", "left_semi")
     ok = valid.filter(F.col("status") == 200)
     answer = first_of_each(ok, ["doc_seq"], [F.desc("answered_at"), F.desc("reply_id")])
     parsed = answer.select(
-        F.col("doc_seq").alias("seq"), "request_key", F.col("model").alias("answered_by"),
+        F.col("doc_seq").alias("seq"), "request_key", "answered_at", F.col("model").alias("answered_by"),
         *A.parse_analysis(A._content(F.col("body"))), *A.usage(F.col("body")),
     )
     priced = K.with_cost(parsed, prices, model="answered_by", service=None)
@@ -209,12 +245,13 @@ def enrich(records: DataFrame, replies: DataFrame, prices: DataFrame, snapshot:
         F.coalesce("input_tokens", F.lit(0)).cast("long").alias("input_tokens"),
         F.coalesce("output_tokens", F.lit(0)).cast("long").alias("output_tokens"),
         F.coalesce("cost_usd", F.lit(0.0)).alias("cost_usd"),
+        F.col("answered_at").alias("at"),
     )
 
 
 def enrich_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Records with their parsed, priced analysis; new results go to a new
-    cache snapshot and billed calls to a ledger, both in the run folder."""
+    """Records with their parsed, priced analysis. Results that the cache lacks go to a new
+    cache snapshot, and their calls to a ledger, both in the run folder."""
     records = table(spark, root, "raw_records").select("seq")
     replies = table(spark, root, "analysis_replies")
     prices = table(spark, root, "price_list")
@@ -223,113 +260,115 @@ def enrich_documents(spark: SparkSession, root: str) -> DataFrame:
     # Replies are stored before use, so a retried task never asks twice.
     stored = os.path.join(run_dir, "replies")
     replies.write.mode("overwrite").parquet(stored)
-    out = materialize(enrich(records, spark.read.parquet(stored), prices, snapshot))
+    out = materialize(enrich(records, spark.read.parquet(stored), prices))
     hits = C.lookup(out.select("seq", "request_key"), snapshot, "analysis").filter("hit").select("request_key")
     fresh = out.filter(F.col("status") == "ok").join(hits, "request_key", "left_anti")
-    writes = fresh.select(
-        F.lit("analysis").alias("namespace"), F.col("request_key").alias("key"),
-        F.lit(None).cast("long").alias("version"),
-        F.to_json(F.struct("summary", "key_points", "topics", "scores", "input_tokens", "output_tokens",
-                           F.col("answered_by").alias("model"), "cost_usd")).alias("value"),
-        F.current_timestamp().cast("timestamp_ntz").alias("written_at"),
-    )
-    top = snapshot.agg(F.max("version")).first()[0] or 0
-    writes = global_rank(writes.drop("version"), ["key"], rank_col="_r").withColumn(
-        "version", F.lit(int(top) + 1) + F.col("_r")
-    ).drop("_r")
-    C.upsert(snapshot, writes).write.mode("overwrite").partitionBy("namespace").parquet(
-        os.path.join(run_dir, "cache_snapshot")
-    )
-    fresh.select("request_key", F.col("answered_by").alias("model"), "input_tokens", "output_tokens", "cost_usd").write.mode(
-        "overwrite"
-    ).parquet(os.path.join(run_dir, "billed"))
+    store_results(first_of_each(fresh, ["request_key"], ["at", "seq"]), snapshot, _last_entry(spark, root), run_dir)
     return out.select(*ENRICHED_COLUMNS)
 
 
 def quality_gate(spark: SparkSession, root: str, threshold: float = 0.7) -> DataFrame:
     """Analysed records whose mean non-null criterion score is at least the threshold."""
     records = table(spark, root, "raw_records").select("seq")
-    out = enrich(records, table(spark, root, "analysis_replies"), table(spark, root, "price_list"),
-                 C.cache_merge(table(spark, root, "cache_entries")))
+    out = enrich(records, table(spark, root, "analysis_replies"), table(spark, root, "price_list"))
     scored = out.filter(F.col("status") == "ok").withColumn("mean_score", A.mean_score(F.col("scores")))
     return scored.filter(F.col("mean_score") >= F.lit(threshold)).select("seq", "mean_score")
 
 
-# ------------------------------------------------------- enrichment by scorer
-
-
-def stand_in_scorer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A deterministic stand-in for the hosted model: scores come from simple text
-    statistics so the dataflow can run without a network. It says nothing about
-    quality and is meant for tests and dry runs."""
-    for pdf in batches:
-        bodies = []
-        for text, model in zip(pdf["text"], pdf["model"]):
-            words = text.split()
-            distinct = len(set(words)) / len(words) if words else 0.0
-            content = {
-                "summary": " ".join(words[:12]),
-                "key_points": words[:3],
-                "topics": sorted(set(w.lower() for w in words[:5])),
-                "scores": {c: round(min(1.0, distinct + i * 0.01), 4) for i, c in enumerate(A.CRITERIA)},
-            }
-            bodies.append(json.dumps({
-                "model": model,
-                "choices": [{"message": {"role": "assistant", "content": json.dumps(content)}}],
-                "usage": {"prompt_tokens": len(words) + 60, "completion_tokens": 40 + len(words) // 20},
-            }))
-        yield pd.DataFrame({"request_key": pdf["request_key"], "model": pdf["model"],
-                            "status": [200] * len(pdf), "body": bodies})
-
-
-def analyze_with(records: DataFrame, scorer, prices: DataFrame, snapshot: DataFrame, model: str,
-                 fallback_model: str, run_dir: str) -> DataFrame:
-    """Enrich texts through ``scorer``: cached keys are reused, only misses are
-    scored (replies stored before use), retryable failures get one fallback
-    pass, new calls are priced, admitted under the budget and cached."""
-    spark = records.sparkSession
-    reqs = records.filter(F.col("text") != "").withColumn("model", F.lit(model)).withColumn(
-        "request_key", A.analysis_key(F.lit(model), F.col("text"))
+# ------------------------------------------------------- sending waiting requests
+
+#: Sends requests (request_key, model, text) and returns a reply for each: request_key, model, status and body.
+Ask = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class AnalysisState:
+    """What a run of the analysis leaves to the next: cached results, all replies, what days have reserved, and the last ledger entry."""
+
+    snapshot: DataFrame
+    replies: DataFrame
+    reserved: DataFrame
+    last_entry: int
+
+
+def first_state(snapshot: DataFrame, last_entry: int = 0) -> AnalysisState:
+    """The state before the first run."""
+    spark = snapshot.sparkSession
+    return AnalysisState(snapshot, spark.createDataFrame([], A.REPLY_SCHEMA), spark.createDataFrame([], "day date, spent_nano long"), last_entry)
+
+
+def analyze(requests: DataFrame, ask: Ask, prices: DataFrame, state: AnalysisState, fallback_model: str, run_dir: str) -> tuple[DataFrame, AnalysisState]:
+    """Answer waiting requests from the cache, or by ``ask`` as far as the budget goes, and bill only what was asked.
+
+    ``requests`` has a unique request_key, seq, model, text, prompt_tokens, max_tokens and submitted_at. Replies are
+    stored before they are used, with a null status where none came, and no later run sends those requests again; one
+    that failed with a status worth a retry is sent once more, to the fallback model. Status is ``cached``, ``ok``, ``failed``, ``over_cap`` or
+    ``over_budget``. Writes replies, cache snapshot, ledger and results under ``run_dir``.
+    """
+    spark = requests.sparkSession
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(run_dir, name)
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    def sent(rows: DataFrame) -> DataFrame:
+        replies = ask(rows).select("request_key", "model", "status", "body")
+        return rows.select("request_key", "model").join(replies, ["request_key", "model"], "left")
+
+    told = state.replies.select("request_key").distinct().withColumn("told", F.lit(True))
+    waiting = requests.drop("text").join(told, "request_key", "left").withColumn("told", F.col("told").isNotNull())
+    placed = stored(reserve(waiting, prices, state.snapshot, F.col("told"), state.reserved), "admission")
+    due = requests.join(placed.filter("status = 'admitted' and not told").select("request_key"), "request_key", "left_semi")
+    due = due.select("request_key", "model", "text")
+    first = stored(sent(due), "replies_first")
+    failed = first.filter(F.col("status").isin(*A.RETRY_STATUSES)).select("request_key")
+    retried = due.join(failed, "request_key", "left_semi").withColumn("model", F.lit(fallback_model))
+    second = stored(sent(retried), "replies_second")
+
+    good = first.unionByName(second).filter("status = 200")
+    parsed = good.select("request_key", F.col("model").alias("answered_by"), *A.parse_analysis(A._content(F.col("body"))), *A.usage(F.col("body")))
+    answers = materialize(
+        K.with_cost(parsed, prices, model="answered_by", service=None).join(placed.select("request_key", F.col("submitted_at").alias("at")), "request_key")
     )
-    keys = reqs.select("request_key").distinct()
-    looked = C.lookup(keys, snapshot, "analysis")
-    misses = reqs.join(looked.filter("hit"), "request_key", "left_anti").dropDuplicates(["request_key"])
-    first_path = os.path.join(run_dir, "replies_first")
-    A.score_misses(misses.select("request_key", "model", "text"), scorer).write.mode("overwrite").parquet(first_path)
-    first = spark.read.parquet(first_path)
-    second_path = os.path.join(run_dir, "replies_fallback")
-    A.fallback_pass(first, misses.select("request_key", "model", "text"), scorer, fallback_model).write.mode(
-        "overwrite"
-    ).parquet(second_path)
-    second = spark.read.parquet(second_path)
-    answered = first.filter(F.col("status") == 200).unionByName(second.filter(F.col("status") == 200))
-    parsed = answered.select(
-        "request_key", F.col("model").alias("answered_by"),
-        *A.parse_analysis(A._content(F.col("body"))), *A.usage(F.col("body")),
+    snapshot, ledger = store_results(answers, state.snapshot, state.last_entry, run_dir)
+
+    value = F.try_parse_json("value")
+    cached = placed.filter("hit").select(
+        "request_key", F.try_variant_get(value, "$.model", "string").alias("answered_by"), *A.parse_analysis(F.col("value")),
+        *[F.coalesce(F.try_variant_get(value, f"$.{c}", "bigint"), F.lit(0)).alias(c) for c in ("input_tokens", "output_tokens")],
+        F.lit(0.0).alias("cost_usd"),
     )
-    priced = K.with_cost(parsed, prices, model="answered_by", service=None)
-    cached = looked.filter("hit").select(
-        "request_key", F.try_variant_get(F.try_parse_json("value"), "$.model", "string").alias("answered_by"),
-        *A.parse_analysis(F.col("value")),
-        F.coalesce(F.try_variant_get(F.try_parse_json("value"), "$.input_tokens", "bigint"), F.lit(0)).alias(
-            "input_tokens"),
-        F.coalesce(F.try_variant_get(F.try_parse_json("value"), "$.output_tokens", "bigint"), F.lit(0)).alias(
-            "output_tokens"),
-    ).withColumn("cost_nano", F.lit(0).cast("long")).withColumn("cost_usd", F.lit(0.0))
-    billed = priced.withColumn("ts", F.current_timestamp()).withColumn("entry_id", F.xxhash64("request_key"))
-    admitted = K.budget_admission(billed).select("request_key", "status")
-    results = priced.join(admitted, "request_key").withColumn("from_cache", F.lit(False)).unionByName(
-        cached.withColumn("status", F.lit("cached")).withColumn("from_cache", F.lit(True))
+    known = answers.select(cached.columns).unionByName(cached).withColumn("known", F.lit(True))
+    status = F.when(F.col("status") != "admitted", F.col("status")).when(F.col("known"), "ok").otherwise("failed")
+    results = placed.select("seq", "request_key", "status").join(known, "request_key", "left").withColumn("status", status)
+    results = results.fillna(0, ["input_tokens", "output_tokens", "cost_usd"]).select(*ENRICHED_COLUMNS)
+
+    reserved = state.reserved.unionByName(placed.select("day", F.col("admitted_nano").alias("spent_nano")))
+    after = AnalysisState(
+        snapshot, state.replies.unionByName(first).unionByName(second),
+        materialize(reserved.groupBy("day").agg(F.max("spent_nano").alias("spent_nano"))), state.last_entry + ledger.count(),
     )
-    results.write.mode("overwrite").parquet(os.path.join(run_dir, "results"))
-    return reqs.select("seq", "request_key").join(spark.read.parquet(os.path.join(run_dir, "results")),
-                                                  "request_key", "left")
+    return stored(results, "results"), after
+
+
+def answers_from(replies: DataFrame) -> Ask:
+    """An ``Ask`` that looks answers up in a table of replies."""
+    return lambda requests: requests.select("request_key", "model").join(replies, ["request_key", "model"])
+
+
+def waiting_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Queued requests with the cleaned text of their records; those without a record or text are left out."""
+    queue = first_of_each(table(spark, root, "analysis_queue"), ["request_key"], ["submitted_at", "doc_seq"])
+    texts = materialize(_records_text(spark, root)).filter("text <> ''").dropDuplicates(["seq"])
+    return queue.withColumnRenamed("doc_seq", "seq").join(texts, "seq")
 
 
 def analyze_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Records enriched through the stand-in scorer with cache reuse and billing."""
-    return analyze_with(
-        _records_text(spark, root), stand_in_scorer, table(spark, root, "price_list"),
-        C.cache_merge(table(spark, root, "cache_entries")), _model_of_role(spark, root, "primary"),
+    """Analysis results of the records that wait for one, with cached results reused and new calls billed under the budget."""
+    state = first_state(C.cache_merge(table(spark, root, "cache_entries")), _last_entry(spark, root))
+    results, _ = analyze(
+        waiting_requests(spark, root), answers_from(table(spark, root, "scorer_replies")), table(spark, root, "price_list"), state,
         _model_of_role(spark, root, "fallback"), scratch_path(spark, "analyze"),
     )
+    return results

@@ -168,10 +168,11 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
 #
 # Both jobs keep their state as small tables, one version per micro-batch: a batch reads what the
 # one before it left and writes its own version, so a batch that runs again after a restart starts
-# from the same state and replaces its own output. The ledger arrives in entry order; a row whose
-# entry_id is not above the last one seen is a copy, however late it comes.
+# from the same state and replaces its own output. Entries that were counted are remembered as bitmaps,
+# a bit for each entry_id, so copies are known however late they come and whatever the order of the ledger.
 
-PROGRESS = "last_entry bigint, latest timestamp"
+SEEN = "block bigint, bits binary"
+PROGRESS = "latest timestamp"
 OPEN_DAYS = "day date, spent_nano bigint"
 BUDGET_OUTPUT = "entry_id long, day date, cost_usd double, status string, admitted_usd double"
 LATENESS_DAYS = 1
@@ -184,9 +185,21 @@ def _left_by_previous(spark: SparkSession, root: str, batch_id: int, schema: str
     return spark.read.schema(schema).parquet(_batch_dir(root, batch_id - 1))
 
 
-def _new_entries(batch: DataFrame, last_entry: int | None) -> DataFrame:
-    fresh = batch if last_entry is None else batch.filter(F.col("entry_id") > F.lit(last_entry))
-    return K.dedup_ledger(fresh)
+def _new_entries(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """The entries of a micro-batch that no earlier one held, each once."""
+    placed = K.dedup_ledger(batch).withColumn("block", F.bitmap_bucket_number("entry_id"))
+    place = F.bitmap_bit_position("entry_id")
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    known = F.coalesce(F.call_function("shiftright", byte, (place % 8).cast("int")) % 2 == 1, F.lit(False))
+    return placed.join(seen, "block", "left").filter(~known).drop("block", "bits")
+
+
+def _with_entries(seen: DataFrame, batch: DataFrame) -> DataFrame:
+    """The bitmaps of all entries up to and including a micro-batch."""
+    own = batch.groupBy(F.bitmap_bucket_number("entry_id").alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("entry_id")).alias("bits")
+    )
+    return seen.unionByName(own).groupBy("block").agg(F.bitmap_or_agg("bits").alias("bits"))
 
 
 def track_budget(calls: DataFrame, prices: DataFrame, run: str) -> str:
@@ -196,15 +209,16 @@ def track_budget(calls: DataFrame, prices: DataFrame, run: str) -> str:
     day that come later are ``late`` and change nothing. Which calls are late depends on their order
     alone, not on how the stream is cut into batches. Closed days leave the state.
     """
-    decisions, days_dir, progress_dir = (os.path.join(run, d) for d in ("decisions", "open-days", "progress"))
+    decisions, days_dir, progress_dir, seen_dir = (os.path.join(run, d) for d in ("decisions", "open-days", "progress", "seen"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         progress = _left_by_previous(spark, progress_dir, batch_id, PROGRESS)
         open_days = _left_by_previous(spark, days_dir, batch_id, OPEN_DAYS)
+        entries = _left_by_previous(spark, seen_dir, batch_id, SEEN)
         before = progress.first()
-        last_entry, latest = (before.last_entry, before.latest) if before else (None, None)
-        priced = K.billed_only(K.with_cost(_new_entries(batch, last_entry), prices)).withColumn(
+        latest = before.latest if before else None
+        priced = K.billed_only(K.with_cost(_new_entries(batch, entries), prices)).withColumn(
             "_at", F.col("ts").cast("timestamp")
         )
         ordered = running_aggregate(
@@ -219,11 +233,7 @@ def track_budget(calls: DataFrame, prices: DataFrame, run: str) -> str:
             F.lit(None).cast("double").alias("admitted_usd"),
         )
         admission.select(late.columns).unionByName(late).write.mode("overwrite").parquet(_batch_dir(decisions, batch_id))
-        seen_now = batch.select(F.col("entry_id").alias("last_entry"), F.lit(None).cast("timestamp").alias("latest"))
-        stamps = judged.select(F.lit(None).cast("long").alias("last_entry"), F.col("_at").alias("latest"))
-        now = materialize(progress.unionByName(seen_now).unionByName(stamps).agg(
-            F.max("last_entry").alias("last_entry"), F.max("latest").alias("latest")
-        ))
+        now = materialize(progress.unionByName(judged.select(F.col("_at").alias("latest"))).agg(F.max("latest").alias("latest")))
         reached = now.first().latest
         spent = open_days.unionByName(admission.select("day", F.col("admitted_nano").alias("spent_nano")))
         still_open = F.date_add("day", 1 + LATENESS_DAYS).cast("timestamp") > F.lit(reached).cast("timestamp")
@@ -231,6 +241,7 @@ def track_budget(calls: DataFrame, prices: DataFrame, run: str) -> str:
             "overwrite"
         ).parquet(_batch_dir(days_dir, batch_id))
         now.write.mode("overwrite").parquet(_batch_dir(progress_dir, batch_id))
+        _with_entries(entries, batch).write.mode("overwrite").parquet(_batch_dir(seen_dir, batch_id))
 
     _run(calls.writeStream.foreachBatch(each), os.path.join(run, "checkpoint"))
     return decisions
@@ -258,22 +269,18 @@ SPEND_STATE = "day date, service string, calls bigint, nano bigint"
 def track_spend(calls: DataFrame, prices: DataFrame, run: str) -> str:
     """Add streamed ledger calls to the totals of their day and service, however late they come;
     returns the folder that holds one version of the totals per micro-batch."""
-    totals_dir, progress_dir = os.path.join(run, "totals"), os.path.join(run, "progress")
+    totals_dir, seen_dir = os.path.join(run, "totals"), os.path.join(run, "seen")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        progress = _left_by_previous(spark, progress_dir, batch_id, "last_entry bigint")
-        before = progress.first()
-        fresh = _new_entries(batch, before.last_entry if before else None)
-        added = K.billed_only(K.with_cost(fresh, prices)).select(
+        entries = _left_by_previous(spark, seen_dir, batch_id, SEEN)
+        added = K.billed_only(K.with_cost(_new_entries(batch, entries), prices)).select(
             K.utc_day(F.col("ts")).alias("day"), "service", F.lit(1).cast("long").alias("calls"), F.col("cost_nano").alias("nano")
         )
         _left_by_previous(spark, totals_dir, batch_id, SPEND_STATE).unionByName(added).groupBy("day", "service").agg(
             F.sum("calls").alias("calls"), F.sum("nano").alias("nano")
         ).write.mode("overwrite").parquet(_batch_dir(totals_dir, batch_id))
-        progress.unionByName(batch.select(F.col("entry_id").alias("last_entry"))).agg(
-            F.max("last_entry").alias("last_entry")
-        ).write.mode("overwrite").parquet(_batch_dir(progress_dir, batch_id))
+        _with_entries(entries, batch).write.mode("overwrite").parquet(_batch_dir(seen_dir, batch_id))
 
     _run(calls.writeStream.foreachBatch(each), os.path.join(run, "checkpoint"))
     return totals_dir
