@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from textsieve.functions.urls import blend_score, credibility, topic_slug
 from textsieve.operators import search as S
+from textsieve.operators.dedup import first_of_each
 from textsieve.session import scratch_path
 from textsieve.sources.tables import table
 
@@ -26,7 +27,7 @@ def collect(responses: DataFrame, rules: DataFrame, limit: int | None = S.DEFAUL
     replies = S.usable_replies(responses).withColumn("topic_slug", topic_slug(F.col("topic"))).withColumn(
         "scrape_date", F.to_date("requested_at")
     )
-    latest = S.latest_per(replies, ["topic_slug", "scrape_date"], [F.desc("requested_at"), F.desc("response_id")])
+    latest = first_of_each(replies, ["topic_slug", "scrape_date"], [F.desc("requested_at"), F.desc("response_id")])
     hits = S.search_hits(latest.drop("_hits"), keep=("topic_slug", "scrape_date", "requested_at"))
     passing = S.apply_domain_rules(hits, rules, url="url", keys=("response_id", "rank"))
     by_reply = Window.partitionBy("response_id").orderBy("rank")
