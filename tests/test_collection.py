@@ -41,3 +41,10 @@ def test_latest_reply_of_each_topic_and_day_is_collected(spark, root):
         ("sea_ice", "2026-03-02", 1, "https://b.gov/1"),
     ]
     assert [round(r.score, 6) for r in rows] == [0.625, 0.625, 0.7]
+
+
+def test_landed_records_are_read_back_unchanged(spark, root):
+    columns = ["topic_slug", "scrape_date", "url", "title", "content", "score", "scraped_at"]
+    landed = collection.raw_landing(spark, root).select(columns).collect()
+    assert len(landed) == 3 and landed[0].title.startswith("Über ")
+    assert sorted(landed) == sorted(collection.collect_topics(spark, root).select(columns).collect())
