@@ -48,3 +48,9 @@ def test_landed_records_are_read_back_unchanged(spark, root):
     landed = collection.raw_landing(spark, root).select(columns).collect()
     assert len(landed) == 3 and landed[0].title.startswith("Über ")
     assert sorted(landed) == sorted(collection.collect_topics(spark, root).select(columns).collect())
+
+
+def test_second_run_replaces_only_what_it_writes(spark, root):
+    columns = ["topic_slug", "scrape_date", "rank", "url", "score"]
+    twice = collection.rerun_landing_replace(spark, root).select(columns).collect()
+    assert sorted(twice) == sorted(collection.collect_topics(spark, root).select(columns).collect())
