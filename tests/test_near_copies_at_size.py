@@ -1,11 +1,26 @@
 """Near copies among long and many texts: the same answers as the plain definitions, without their cost."""
 
+import difflib
 import itertools
 import random
 
 import pytest
 
 from textsieve.operators.neardup import jaccard_pairs
+from textsieve.operators.ratio import LongTexts
+
+
+@pytest.mark.parametrize("letters", ["ab", "etaoin shrdlu", "".join(map(chr, range(0x4E00, 0x4F00)))])
+@pytest.mark.parametrize("length", [150, 400, 3000])
+def test_long_texts_match_as_difflib_does(letters, length):
+    # Made-up texts: the second is the first with scattered changes.
+    rng = random.Random(length)
+    later = "".join(rng.choices(letters, k=length))
+    earlier = "".join(c if rng.random() < 0.95 else rng.choice(letters) * rng.randrange(3) for c in later)
+    ours, theirs = LongTexts(later, earlier), difflib.SequenceMatcher(None, later, earlier)
+    for _ in range(8):
+        a, b = (sorted(rng.choices(range(len(t) + 1), k=2)) for t in (later, earlier))
+        assert ours.find_longest_match(*a, *b) == tuple(theirs.find_longest_match(*a, *b))
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
