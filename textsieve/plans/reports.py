@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textsieve.functions.text import html_to_text, normalize_whitespace
 from textsieve.functions.urls import credibility, topic_slug, url_host
 from textsieve.operators.neardup import word_shingles
 from textsieve.plans.curation import curate
+from textsieve.session import materialize
 from textsieve.sources.tables import table
 
 # Relative accuracy of approximate quantiles: rank error at most 1/QUANTILE_ACCURACY of the group.
@@ -122,7 +123,11 @@ def topic_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def corroborate_claims(spark: SparkSession, root: str) -> DataFrame:
-    """Claims held (80% of their word 3-grams) by records of at least two distinct hosts."""
+    """Claims held (80% of their word 3-grams) by records of at least two distinct hosts.
+
+    A record that holds 80% of a claim's 3-grams holds one of its rarest fifth (and one more), so only records
+    that share one of those are compared with the claim; common phrases bring nothing together.
+    """
     def prepared(c):
         return F.lower(normalize_whitespace(c))
 
@@ -133,8 +138,15 @@ def corroborate_claims(spark: SparkSession, root: str) -> DataFrame:
     records = _records(spark, root).select(
         "seq", url_host(F.col("url")).alias("host"), word_shingles(prepared(F.col("content"))).alias("_sh")
     ).filter(F.col("host") != "")
-    record_grams = records.select("seq", "host", F.explode("_sh").alias("_g")).join(wanted, "_g", "left_semi")
-    overlap = claim_grams.join(record_grams, "_g").groupBy("claim_id", "_n", "seq", "host").agg(
+    record_grams = materialize(records.select("seq", "host", F.explode("_sh").alias("_g")).join(wanted, "_g", "left_semi"))
+    holders = record_grams.groupBy("_g").agg(F.count(F.lit(1)).alias("_f"))
+    rarest = Window.partitionBy("claim_id").orderBy(F.coalesce("_f", F.lit(0)), "_g")
+    needed = F.ceil(F.col("_n") * int(CLAIM_COVERAGE * 10) / 10)
+    telling = claim_grams.join(holders, "_g", "left").withColumn("_place", F.row_number().over(rarest)).filter(
+        F.col("_place") <= F.col("_n") - needed + 1
+    )
+    candidates = telling.join(record_grams, "_g").select("claim_id", "seq").distinct()
+    overlap = candidates.join(claim_grams, "claim_id").join(record_grams, ["seq", "_g"]).groupBy("claim_id", "_n", "seq", "host").agg(
         F.count(F.lit(1)).alias("_common")
     )
     covering = overlap.filter(F.col("_common") * 10 >= F.col("_n") * int(CLAIM_COVERAGE * 10))
