@@ -4,10 +4,11 @@ import difflib
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from textsieve.operators.neardup import jaccard_pairs
-from textsieve.operators.ratio import LongTexts
+from textsieve.operators.ratio import LongTexts, letter_counts, may_reach, meeting, sign
 
 
 @pytest.mark.parametrize("letters", ["ab", "etaoin shrdlu", "".join(map(chr, range(0x4E00, 0x4F00)))])
@@ -39,3 +40,28 @@ def test_jaccard_pairs_equal_brute_force_and_broadcast_nothing(spark, capsys, th
     capsys.readouterr()
     found.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_only_shared_band_values_are_joined(spark):
+    # Made-up texts: 0 and 1 are near copies, 2 stands alone, and 3 copies 0 in another scope.
+    rng = random.Random(3)
+    first, alone = (" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(30)) for _ in range(2))
+    rows = [(0, first, "x"), (1, first[:-1] + "z", "x"), (2, alone, "x"), (3, first, "y")]
+    signed = sign(spark.createDataFrame(rows, "seq long, text string, topic string"), scope="topic")
+    found = {r.seq: set(r.bands) for r in meeting(signed).collect()}
+    whole = {r.seq: set(r.bands) for r in signed.collect()}
+    assert set(found) == {0, 1} and found[0] == found[1] == whole[0] & whole[1] != whole[0]
+
+
+@pytest.mark.parametrize("length", [40, 150, 900])
+def test_early_bounds_never_reject_a_near_copy(length):
+    rng = random.Random(length)
+    for changes in range(0, length // 8, max(1, length // 60)):
+        earlier = "".join(rng.choices("etaoin shrdlu.XY", k=length))
+        later = list(earlier)
+        for i in rng.sample(range(length), changes):
+            later[i] = rng.choice("etaoinéж")
+        later = "".join(later)
+        if difflib.SequenceMatcher(None, later, earlier).ratio() >= 0.9:
+            a, b = (np.frombuffer(letter_counts(t), np.uint16) for t in (later, earlier))
+            assert np.minimum(a, b).sum() >= 0.9 * length and may_reach(later, earlier, 0.9)
