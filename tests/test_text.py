@@ -79,3 +79,8 @@ def test_fix_formatting_leaves_nothing_over(spark):
 def test_word_count(spark):
     assert one(spark, T.word_count, "  two words ") == 2
     assert one(spark, T.word_count, None) == 0
+
+
+def test_fix_formatting_computes_its_input_once(spark):
+    fixed = spark.createDataFrame([("a &amp; b",)], "c string").select(T.fix_formatting(F.reverse("c")).alias("fixed"))
+    assert fixed._jdf.queryExecution().analyzed().toString().count("reverse(") == 1

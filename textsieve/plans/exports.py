@@ -64,7 +64,8 @@ def strip_boilerplate_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fix_formatting_job(spark: SparkSession, root: str) -> DataFrame:
-    return _records(spark, root).select("seq", fix_formatting(html_to_text(F.col("content"))).alias("text"))
+    visible = _records(spark, root).select("seq", html_to_text(F.col("content")).alias("text"))
+    return visible.select("seq", fix_formatting(F.col("text")).alias("text"))
 
 
 # ----------------------------------------------------------------------- CSV
