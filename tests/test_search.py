@@ -5,11 +5,12 @@ import os
 import re
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from textsieve.functions.text import html_to_text
-from textsieve.operators.search import bm25_search
+from textsieve.operators.search import MAX_HITS, best_hits, bm25_search
 
 K1, B = 1.2, 0.75
 
@@ -87,3 +88,20 @@ def test_bm25_on_records_table(spark, data_dir):
     corpus = spark.read.parquet(os.path.join(root, "raw_records.parquet")).select("seq", "content")
     topics = spark.read.parquet(os.path.join(root, "topics.parquet")).select("topic_id", "topic", "max_results")
     check(spark, topics, corpus)
+
+
+def test_bm25_over_blocks_of_pages_and_topics(spark):
+    # Made-up pages: each holds a word that all topics ask for, and one of two others; many score alike.
+    corpus = spark.range(600).selectExpr("id as seq", "concat('common ', repeat('filler ', int(id % 37)), if(id % 2 = 0, 'even', 'odd')) as content")
+    topics = spark.range(40).selectExpr("id as topic_id", "concat('common ', if(id % 2 = 0, 'even', 'odd'), ' own', id) as topic", "100L as max_results")
+    found = {(r.topic_id, r.rank): r.seq for r in bm25_search(topics, corpus, block_docs=90, block_queries=7).collect()}
+    want = brute_force([(r.topic_id, r.topic, r.max_results) for r in topics.collect()], [(r.seq, r.content) for r in corpus.collect()])
+    assert found == {place: seq for place, (seq, _) in want.items()} and len(found) == 4000
+
+
+def test_a_block_of_pages_gives_only_hits_that_can_be_among_the_best():
+    postings = pd.DataFrame({"_doc": range(3000), "_term": "common", "_weight": [n % 1000 / 1000 for n in range(3000)]})
+    asked = pd.DataFrame({"_query": [1, 2], "_terms": [["common"]] * 2, "_idfs": [[2.0]] * 2, "_floor": [0.0, 1.99]})
+    found = best_hits(postings, asked)
+    assert found.groupby("_query").size().to_dict() == {1: MAX_HITS, 2: 15}
+    assert found["_score"].min() == 2 * 0.966 and found[found["_query"] == 2]["_score"].min() == 1.99

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -159,8 +161,38 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+# Documents and distinct queries that one task scores together; its scores need memory for one query at a time.
+BLOCK_DOCS = 10_000
+BLOCK_QUERIES = 20_000
+HITS = "_query long, _doc long, _score double"
+# Stands for a null document key, which pandas would turn into a float; it sorts first, as null does.
+NO_KEY = -(1 << 63)
+
+
+def best_hits(postings: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+    """Score a block of documents for each query of a block; keep its best MAX_HITS that reach the query's ``_floor``."""
+    docs, place = np.unique(postings["_doc"].to_numpy(np.int64), return_inverse=True)
+    weight = postings["_weight"].to_numpy()
+    holders = {term: (place[rows], weight[rows]) for term, rows in postings.groupby("_term").indices.items()}
+    queries, hits, scores = [], [], []
+    for query, terms, idfs, floor in zip(asked["_query"], asked["_terms"], asked["_idfs"], asked["_floor"]):
+        held = [(*holders[term], idf) for term, idf in zip(terms, idfs) if term in holders]
+        if not held:
+            continue
+        score = np.bincount(np.concatenate([at for at, _, _ in held]), np.concatenate([w * idf for _, w, idf in held]), len(docs))
+        best = np.flatnonzero((score > 0) & (score >= floor))
+        if best.size > MAX_HITS:
+            best = best[np.argsort(-score[best], kind="stable")[:MAX_HITS]]
+        queries.append(np.full(best.size, query, np.int64))
+        hits.append(docs[best])
+        scores.append(score[best])
+    if not queries:
+        return pd.DataFrame({"_query": np.empty(0, np.int64), "_doc": np.empty(0, np.int64), "_score": np.empty(0)})
+    return pd.DataFrame({"_query": np.concatenate(queries), "_doc": np.concatenate(hits), "_score": np.concatenate(scores)})
+
+
 def bm25_search(topics: DataFrame, corpus: DataFrame, key: str = "seq", content: str = "content",
-                k1: float = BM25_K1, b: float = BM25_B) -> DataFrame:
+                k1: float = BM25_K1, b: float = BM25_B, block_docs: int = BLOCK_DOCS, block_queries: int = BLOCK_QUERIES) -> DataFrame:
     """Rank the corpus against every topic by BM25; relevance is divided by the
     topic's best score. Returns (topic_id, rank, seq, relevance) for the first
     min(max_results, 100) hits (null gives 10, 0 none); topics with a negative
@@ -168,16 +200,22 @@ def bm25_search(topics: DataFrame, corpus: DataFrame, key: str = "seq", content:
 
     The corpus is cleaned and tokenised once: each document contributes one
     marker row carrying its length plus one row per occurrence of a term some
-    topic asks for, and only those rows are counted and checkpointed. Ranking
-    keeps at most 100 rows per topic in every task before the shuffle, so a
-    topic matching a third of the corpus still moves only its top hits.
+    topic asks for, and only those rows are counted and checkpointed. Topics of
+    the same terms are one query. Blocks of documents meet blocks of queries, and
+    scores stay inside the task: only hits that can be among a query's best 100
+    are moved, so a topic matching a third of the corpus costs no more space than
+    a rare one.
     """
-    docs = corpus.select(F.col(key).alias("_doc"), terms(html_to_text(F.col(content))).alias("_terms"))
-    query = (
-        topics.filter(F.col("max_results").isNull() | (F.col("max_results") >= 0))
-        .select("topic_id", F.explode(F.array_distinct(terms(F.col("topic")))).alias("_term"))
+    docs = corpus.select(
+        F.coalesce(F.col(key), F.lit(NO_KEY)).alias("_doc"), terms(html_to_text(F.col(content))).alias("_terms")
+    )
+    asked = topics.filter(F.col("topic_id").isNotNull() & (F.col("max_results").isNull() | (F.col("max_results") >= 0))).select(
+        "topic_id", F.array_sort(F.array_distinct(terms(F.col("topic")))).alias("_terms"),
+        F.least(F.coalesce(F.col("max_results"), F.lit(DEFAULT_LIMIT)), F.lit(MAX_HITS)).alias("_k"),
     )
-    wanted = query.select("_term", F.lit(True).alias("_wanted")).distinct()
+    queries = materialize(asked.select("_terms").distinct().withColumn("_query", F.monotonically_increasing_id()))
+    query_terms = queries.select("_query", F.explode("_terms").alias("_term"))
+    wanted = query_terms.select("_term", F.lit(True).alias("_wanted")).distinct()
     # "" is never a term (terms are non-empty runs), so it marks the per-document row.
     occurrences = docs.select(
         "_doc", F.size("_terms").alias("_dl"), F.explode(F.concat(F.array(F.lit("")), "_terms")).alias("_term")
@@ -192,35 +230,41 @@ def bm25_search(topics: DataFrame, corpus: DataFrame, key: str = "seq", content:
         F.count(F.lit(1)).alias("_N"), F.avg("_dl").alias("_avgdl")
     ).first()
     n_docs, avgdl = int(stats["_N"]), float(stats["_avgdl"] or 0.0)
-    postings = counted.filter(F.col("_term") != "")
-    df = postings.groupBy("_term").agg(F.count(F.lit(1)).alias("_df"))
-    idf = F.log(F.lit(1.0) + (F.lit(n_docs) - F.col("_df") + F.lit(0.5)) / (F.col("_df") + F.lit(0.5)))
-    weights = df.select("_term", idf.alias("_idf"))
     norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("_dl") / F.lit(avgdl if avgdl > 0 else 1.0))
-    part = F.col("_idf") * F.col("_tf") * F.lit(k1 + 1.0) / (F.col("_tf") + norm)
-    scored = (
-        postings.join(weights, "_term")
-        .join(query, "_term")
-        .groupBy("topic_id", "_doc")
-        .agg(F.sum(part).alias("_score"))
-        .filter(F.col("_score") > 0)
-    )
-    limits = topics.select(
-        "topic_id",
-        F.least(F.coalesce(F.col("max_results"), F.lit(DEFAULT_LIMIT)), F.lit(MAX_HITS)).alias("_k"),
+    postings = counted.filter(F.col("_term") != "").select(
+        "_doc", "_term", (F.col("_tf") * F.lit(k1 + 1.0) / (F.col("_tf") + norm)).alias("_weight")
     )
-    by_topic = Window.partitionBy("topic_id")
+    idf = F.log(F.lit(1.0) + (F.lit(n_docs) - F.col("_df") + F.lit(0.5)) / (F.col("_df") + F.lit(0.5)))
+    holders = postings.groupBy("_term").agg(F.count(F.lit(1)).alias("_df")).select("_term", idf.alias("_idf"))
+    # A hundred documents reach the hundredth best score of one term, so no lower score is among a query's best hundred.
+    place = F.row_number().over(Window.partitionBy("_term").orderBy(F.desc("_weight")))
+    hundredth = postings.withColumn("_place", place).filter(F.col("_place") <= F.lit(MAX_HITS)).filter(
+        F.col("_place") == MAX_HITS
+    ).select("_term", F.col("_weight").alias("_least"))
+    n_blocks, n_query_blocks = (max(1, -(-n // size)) for n, size in ((n_docs, block_docs), (queries.count(), block_queries)))
+    weighted = query_terms.join(holders, "_term").join(hundredth, "_term", "left").groupBy("_query").agg(
+        F.array_sort(F.collect_list(F.struct("_term", "_idf"))).alias("_t"),
+        F.coalesce(F.max(F.col("_idf") * F.col("_least")) * (1 - 1e-9), F.lit(0.0)).alias("_floor"),
+    ).select("_query", F.col("_t._term").alias("_terms"), F.col("_t._idf").alias("_idfs"), "_floor")
+
+    def all_of(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    by_docs = postings.withColumn("_docs", F.pmod(F.xxhash64("_doc"), F.lit(n_blocks)).cast("int")).withColumn("_queries", all_of(n_query_blocks))
+    by_queries = weighted.withColumn("_queries", F.pmod(F.xxhash64("_query"), F.lit(n_query_blocks)).cast("int")).withColumn("_docs", all_of(n_blocks))
+    scored = by_docs.groupBy("_docs", "_queries").cogroup(by_queries.groupBy("_docs", "_queries")).applyInPandas(best_hits, HITS)
+    by_query = Window.partitionBy("_query")
     # A literal bound right after row_number lets Spark keep the top rows per task.
     top = scored.withColumn(
-        "rank", F.row_number().over(by_topic.orderBy(F.desc("_score"), F.asc("_doc")))
+        "rank", F.row_number().over(by_query.orderBy(F.desc("_score"), F.asc("_doc")))
     ).filter(F.col("rank") <= F.lit(MAX_HITS))
     ranked = (
-        top.withColumn("_best", F.max("_score").over(by_topic))
-        .join(limits, "topic_id")
+        top.withColumn("_best", F.max("_score").over(by_query))
+        .join(asked.join(queries, "_terms").select("topic_id", "_query", "_k"), "_query")
         .filter(F.col("rank") <= F.col("_k"))
     )
     return ranked.select(
-        "topic_id", F.col("rank").cast("int").alias("rank"), F.col("_doc").alias(key),
+        "topic_id", F.col("rank").cast("int").alias("rank"), F.nullif(F.col("_doc"), F.lit(NO_KEY)).alias(key),
         (F.col("_score") / F.col("_best")).alias("relevance"),
     )
 
