@@ -286,3 +286,14 @@ def test_budget_admission_and_alerts_on_busy_days(spark, fold_calls):
     assert found.keys() == alerts.keys()
     for day, (e, usd) in alerts.items():
         assert found[day][0] == e and found[day][1] == pytest.approx(usd, abs=1e-9)
+
+
+def test_large_arrivals_are_read_by_many_tasks_and_still_in_order(spark, tmp_path):
+    rows = spark.range(4000).selectExpr("id as entry_id", "id % 7 as n")
+    files = streaming.lay_out_as_arrivals(rows, ["entry_id"], str(tmp_path), arrivals=4, file_rows=200)
+    sets = [spark.read.parquet(str(tmp_path / f"arrival={i:05d}")) for i in range(4)]
+    assert files == 5 and [len(s.inputFiles()) for s in sets] == [5] * 4
+    found = [sorted(r.entry_id for r in s.collect()) for s in sets]
+    assert sum(found, []) == list(range(4000))
+    few = rows.selectExpr("0 as entry_id", "n")
+    assert streaming.lay_out_as_arrivals(few, ["entry_id"], str(tmp_path / "few"), arrivals=4, file_rows=200) == 1

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from textsieve.functions.urls import url_source
 from textsieve.operators import cache as C
@@ -24,24 +25,35 @@ from textsieve.session import materialize, scratch_path
 from textsieve.sources.jsonl import RECORD_COLUMNS, classify_lines
 from textsieve.sources.tables import table
 
-ARRIVAL_FILES = 8
-
-
-def lay_out_as_arrivals(df: DataFrame, order: Sequence[str], path: str, files: int = ARRIVAL_FILES) -> None:
-    """Write ``df`` as ``files`` Parquet files in key order, one after another, so a
-    file stream sees them arrive in that order."""
-    ranged = materialize(df.repartitionByRange(files, *order).withColumn("_arrival", F.spark_partition_id()))
-    for i in range(files):
-        part = ranged.filter(F.col("_arrival") == i).drop("_arrival").sortWithinPartitions(*order)
-        part.coalesce(1).write.mode("overwrite").parquet(os.path.join(path, f"arrival={i:05d}"))
+ARRIVALS = 8
+# Rows of one file; an arrival of more has several, so that many tasks read it.
+FILE_ROWS = 100_000
+
+
+def lay_out_as_arrivals(df: DataFrame, order: Sequence[str], path: str, arrivals: int = ARRIVALS, file_rows: int = FILE_ROWS) -> int:
+    """Write ``df`` as ``arrivals`` sets of Parquet files in key order, one after another, so a
+    file stream sees them arrive in that order. Returns the number of files in each set."""
+    spark, staged = df.sparkSession, scratch_path(df.sparkSession, "arrivals")
+    files = max(1, df.count() // (arrivals * file_rows))
+    place = F.floor(F.spark_partition_id() / files).cast("int")
+    df.repartitionByRange(arrivals * files, *order).withColumn("_arrival", place).write.partitionBy("_arrival").parquet(staged)
+    ranged = spark.read.schema(T.StructType([*df.schema, T.StructField("_arrival", T.IntegerType())])).parquet(staged)
+    sizes = [r["count"] for r in ranged.groupBy("_arrival").count().collect()]
+    if len(sizes) < arrivals or min(sizes) < files ** 2:
+        files = 1  # A set with too few rows would leave out files, and the next one would arrive with it.
+    for i in range(arrivals):
+        part = ranged.filter(F.col("_arrival") == i).drop("_arrival")
+        part = part.repartition(files) if files > 1 else part.coalesce(1)
+        part.sortWithinPartitions(*order).write.mode("overwrite").parquet(os.path.join(path, f"arrival={i:05d}"))
+    return files
 
 
 def arrivals_stream(spark: SparkSession, df: DataFrame, order: Sequence[str], run: str) -> DataFrame:
     source = os.path.join(run, "incoming")
-    lay_out_as_arrivals(df, order, source)
+    files = lay_out_as_arrivals(df, order, source)
     return (
         spark.readStream.schema(df.schema)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files)
         .option("recursiveFileLookup", "true")
         .parquet(source)
     )
@@ -218,9 +230,9 @@ def track_budget(calls: DataFrame, prices: DataFrame, run: str) -> str:
         entries = _left_by_previous(spark, seen_dir, batch_id, SEEN)
         before = progress.first()
         latest = before.latest if before else None
-        priced = K.billed_only(K.with_cost(_new_entries(batch, entries), prices)).withColumn(
+        priced = materialize(K.billed_only(K.with_cost(_new_entries(batch, entries), prices)).withColumn(
             "_at", F.col("ts").cast("timestamp")
-        )
+        ))
         ordered = running_aggregate(
             priced.withColumn("_us", F.unix_micros("_at")), ["entry_id"], "_us", "_seen", "max", inclusive=False
         )
