@@ -7,8 +7,10 @@ import random
 import numpy as np
 import pytest
 
+from textsieve.operators import neardup
 from textsieve.operators.neardup import jaccard_pairs
 from textsieve.operators.ratio import LongTexts, letter_counts, may_reach, meeting, sign
+from textsieve.plans.curation import curate
 
 
 @pytest.mark.parametrize("letters", ["ab", "etaoin shrdlu", "".join(map(chr, range(0x4E00, 0x4F00)))])
@@ -42,6 +44,34 @@ def test_jaccard_pairs_equal_brute_force_and_broadcast_nothing(spark, capsys, th
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_word_runs_are_computed_once_and_short_texts_form_no_pair(spark, capsys, monkeypatch):
+    store, plans = neardup.materialize, []
+
+    def stored(df):
+        capsys.readouterr()
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return store(df)
+
+    monkeypatch.setattr(neardup, "materialize", stored)
+    # Made-up texts: only the first two have three words.
+    texts = ["a b c d", "a b c d e", "a b", "a b", "", None]
+    found = jaccard_pairs(spark.createDataFrame(list(enumerate(texts)), "seq long, text string"))
+    assert [(r.earlier_seq, r.later_seq) for r in found.collect()] == [(0, 1)]
+    assert [p.count("regexp_extract_all") for p in plans] == [1]
+
+
+@pytest.mark.parametrize("content", ["content", "text"])
+def test_curation_stores_one_text_for_each_record(spark, content):
+    # Made-up records; the last one is a copy.
+    texts = [" ".join(f"{word}{n}" for n in range(30)) for word in ("alpha", "beta", "gamma", "beta")]
+    rows = [(i, f"<p>{t}</p>", f"t{i}") for i, t in enumerate(texts)]
+    result = curate(spark.createDataFrame(rows, f"seq long, {content} string, title string"), "jaccard", content=content)
+    assert result.cleaned.columns == ["seq", *(["title", "text"] if content == "content" else ["text", "title"]), "passed"]
+    assert result.dataset.columns == ["seq", content, "title", "split"]
+    assert sorted((r.seq, r[content]) for r in result.dataset.collect()) == list(enumerate(texts[:3]))
+
+
 def test_only_shared_band_values_are_joined(spark):
     # Made-up texts: 0 and 1 are near copies, 2 stands alone, and 3 copies 0 in another scope.
     rng = random.Random(3)
